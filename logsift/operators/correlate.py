@@ -16,17 +16,24 @@ from pyspark.sql import functions as F
 from logsift.schemas import PAYLOAD_FIELDS
 
 
-def error_context(errors: DataFrame, context: DataFrame, key: str = "trackId") -> DataFrame:
+def error_context(
+    errors: DataFrame, context: DataFrame, key: str = "trackId", scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Each context payload once per error payload on its track: ``level, trackId, body, ts``.
 
     ``errors`` and ``context`` are decoded payload tables. Only the key of the
-    error side is read, so the other error fields are never decoded.
+    error side is read, so the other error fields are never decoded. ``scope``
+    names further columns that must match too (e.g. a run id) and are kept
+    in front of the output.
     """
-    error_keys = errors.select(F.col(key).alias("_error_key")).where(F.col("_error_key").isNotNull())
-    matched = context.where(F.col(key).isNotNull()).join(
-        error_keys, F.col(key) == F.col("_error_key"), "inner"
-    )
-    return matched.select(*PAYLOAD_FIELDS)
+    error_keys = errors.select(
+        *[F.col(c).alias(f"_error_{c}") for c in scope], F.col(key).alias("_error_key")
+    ).where(F.col("_error_key").isNotNull())
+    condition = F.col(key) == F.col("_error_key")
+    for c in scope:
+        condition = condition & (F.col(c) == F.col(f"_error_{c}"))
+    matched = context.where(F.col(key).isNotNull()).join(error_keys, condition, "inner")
+    return matched.select(*scope, *PAYLOAD_FIELDS)
 
 
 def error_context_within(

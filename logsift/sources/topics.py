@@ -81,3 +81,31 @@ def stream_topic_dump(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def line_records(lines: DataFrame, topic: str, path: str = "path", line_no: str = "line_no") -> DataFrame:
+    """Log lines as keyless topic records, the source path and line number as headers.
+
+    The result has the columns a Kafka sink takes (``key, value, topic,
+    headers``); ``value`` is the line text unchanged.
+    """
+    headers = F.array(
+        F.struct(F.lit("path").alias("key"), F.col(path).cast("binary").alias("value")),
+        F.struct(F.lit("line_no").alias("key"), F.col(line_no).cast("string").cast("binary").alias("value")),
+    )
+    return lines.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        headers.alias("headers"),
+    )
+
+
+def line_record_source(records: DataFrame) -> DataFrame:
+    """Read back ``path, line_no, value`` from records made by :func:`line_records`."""
+    header = F.map_from_entries(F.col("headers"))
+    return records.select(
+        F.element_at(header, F.lit("path")).cast("string").alias("path"),
+        F.element_at(header, F.lit("line_no")).cast("string").cast("bigint").alias("line_no"),
+        F.col("value").cast("string").alias("value"),
+    )
