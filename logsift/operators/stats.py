@@ -51,10 +51,11 @@ def level_timeline(windowed: DataFrame) -> DataFrame:
 
 def route_totals(routed: DataFrame, route: str = "route") -> DataFrame:
     """Totals of a split: ``total, stderr, stdout, rejected``; zeros for no input."""
-    return routed.agg(*_route_counts(route))
+    return routed.agg(*route_count_columns(route))
 
 
-def _route_counts(route: str) -> list[Column]:
+def route_count_columns(route: str = "route") -> list[Column]:
+    """Aggregates ``total, stderr, stdout, rejected`` over a routed table."""
     r = F.col(route)
     return [
         F.count(F.lit(1)).alias("total"),
@@ -68,7 +69,7 @@ def windowed_route_totals(
     routed: DataFrame, duration: str = "1 hour", time_col: str = "timestamp", route: str = "route"
 ) -> DataFrame:
     """Route totals per tumbling window of ``time_col`` (arrival time by default)."""
-    counts = routed.groupBy(_windowed(time_col, duration)).agg(*_route_counts(route))
+    counts = routed.groupBy(_windowed(time_col, duration)).agg(*route_count_columns(route))
     return counts.select(*_flat_window(), "total", "stderr", "stdout", "rejected")
 
 
