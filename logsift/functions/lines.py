@@ -26,9 +26,7 @@ def line_parts(text: Column, pattern: str = LINE_PATTERN) -> dict[str, Column]:
     msg = F.regexp_extract(line, regex, 5)
     accepted = F.coalesce(msg != F.lit(""), F.lit(False))
     raw_thread = F.regexp_extract(line, regex, 3)
-    bracketed = raw_thread.startswith("[") & raw_thread.endswith("]")
-    unbracketed = raw_thread.substr(F.lit(2), F.length(raw_thread) - F.lit(2))
-    thread = F.trim(F.when(bracketed, unbracketed).otherwise(raw_thread))
+    thread = F.trim(F.regexp_replace(raw_thread, r"(?s)\A\[(.*)\]\z", "$1"))
     return {
         "accepted": accepted,
         "time_text": F.regexp_extract(line, regex, 1),

@@ -31,20 +31,38 @@ def _split_line(text: Column, pattern: str) -> list[Column]:
 
 
 def classify_lines(
-    df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), pattern: str = LINE_PATTERN
+    df: DataFrame,
+    value: str = "value",
+    keep: tuple[str, ...] = (),
+    pattern: str = LINE_PATTERN,
+    isolate: bool = False,
 ) -> DataFrame:
     """Every record with its parse: ``_accepted``, the five fields and ``raw`` text.
 
     ``raw`` is the record decoded as UTF-8 and untrimmed. Fields are empty
     strings on rejected rows; use :func:`parse_logs` or :func:`route_logs`
     rather than reading them directly.
+
+    With ``isolate``, the fields come from a generator over a one-element
+    array. A later filter on them then stays above the parse instead of
+    being pushed below it with its input expression copied into the
+    condition; use it when the lines are themselves computed at some cost
+    (e.g. rendered in the same plan), so they are built once per row.
     """
     text = record_text(F.col(value))
-    return df.select(*keep, text.alias("raw")).select(*keep, "raw", *_split_line(F.col("raw"), pattern))
+    decoded = df.select(*keep, text.alias("raw"))
+    fields = _split_line(F.col("raw"), pattern)
+    if isolate:
+        return decoded.select(*keep, "raw", F.inline(F.array(F.struct(*fields))))
+    return decoded.select(*keep, "raw", *fields)
 
 
 def parse_logs(
-    df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), pattern: str = LINE_PATTERN
+    df: DataFrame,
+    value: str = "value",
+    keep: tuple[str, ...] = (),
+    pattern: str = LINE_PATTERN,
+    isolate: bool = False,
 ) -> DataFrame:
     """Turn raw log records into entries: ``dateTime, level, thread, location, msg``.
 
@@ -55,7 +73,7 @@ def parse_logs(
     ``" - "`` that follows the location. An unreadable time gives a null
     ``dateTime`` and the entry stays.
     """
-    parsed = classify_lines(df, value, keep, pattern).where(F.col("_accepted"))
+    parsed = classify_lines(df, value, keep, pattern, isolate).where(F.col("_accepted"))
     return parsed.select(*keep, envelope_time(F.col("time_text")).alias("dateTime"), *ENTRY_COLUMNS[1:])
 
 

@@ -47,7 +47,10 @@ def _row_ids(runs: DataFrame, chunk_rows: int) -> DataFrame:
     chunks = runs.select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("rows") - 1) / chunk_rows).cast("bigint"))).alias("_chunk")
     ).where(F.col("rows") > 0)
-    spread = chunks.repartition("run_id", "_chunk")
+    # A fixed partition count: adaptive execution would otherwise merge this
+    # tiny table into one partition and one task would expand every chunk.
+    tasks = max(1, runs.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.repartition(tasks)
     first = F.col("_chunk") * F.lit(chunk_rows)
     last = F.least(first + F.lit(chunk_rows), F.col("rows")) - F.lit(1)
     return spread.select("*", F.explode(F.sequence(first, last)).alias("row_id")).drop("_chunk")
@@ -67,16 +70,29 @@ def _track_uuid(seed: Column, run_id: Column, track: Column) -> Column:
     )
 
 
+MAX_WORDS = 15
+
+
+# Syllables of invented body words; every pair of them is one word of the vocabulary.
+SYLLABLES = ("ka", "lo", "mi", "nep", "ost", "pel", "qui", "ris", "sor", "tal", "ul", "vor", "wam", "yor", "zen", "dan")
+VOCABULARY = tuple(a + b for a in SYLLABLES for b in SYLLABLES)
+
+
 def _body(seed: Column, run_id: Column, row_id: Column) -> Column:
-    """5 to 15 words of 3 to 10 lower-case letters, single spaces between them."""
-    n_words = F.pmod(_h(seed, run_id, row_id, F.lit("words")), F.lit(11)) + F.lit(5)
+    """5 to 15 words of the vocabulary, single spaces between them.
 
-    def word(i: Column) -> Column:
-        digest = F.md5(F.concat_ws(":", seed.cast("string"), run_id.cast("string"), row_id.cast("string"), i.cast("string")))
-        length = F.pmod(_h(seed, run_id, row_id, i), F.lit(8)) + F.lit(3)
-        return F.translate(F.substring(digest, F.lit(1), length), "0123456789abcdef", "etaoinsrhdlucmfw")
+    Two 64-bit hashes give 16 bytes; byte ``i`` picks word ``i``, and the
+    last byte the word count. Shifts and masks keep the generated code small.
+    """
+    vocabulary = F.array(*[F.lit(w) for w in VOCABULARY])
+    hashes = [_h(seed, run_id, row_id, F.lit(f"body-{k}")) for k in range(2)]
+
+    def byte(i: int) -> Column:
+        return F.shiftright(hashes[i // 8], 8 * (i % 8)).bitwiseAND(F.lit(255))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), n_words.cast("int")), word), " ")
+    words = [F.element_at(vocabulary, (byte(i) + 1).cast("int")) for i in range(MAX_WORDS)]
+    n_words = (F.pmod(byte(15), F.lit(11)) + F.lit(5)).cast("int")
+    return F.array_join(F.slice(F.array(*words), F.lit(1), n_words), " ")
 
 
 def synthetic_logs(runs: DataFrame, start: str = DEFAULT_START, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -85,33 +101,55 @@ def synthetic_logs(runs: DataFrame, start: str = DEFAULT_START, chunk_rows: int
     ``runs`` has ``run_id, rows, rate, error_cap, error_delay_ms, seed``.
     Row ``i`` is logged ``i / rate`` seconds after ``start``; an error is
     logged ``error_delay_ms`` after that, so it follows each of its context
-    rows by at least the delay.
+    rows by at least the delay. Each step is its own projection, so values
+    used several times (block size, event time) are
+    computed once per row.
     """
-    ids = _row_ids(runs, chunk_rows)
     seed, run_id, row_id = F.col("seed"), F.col("run_id"), F.col("row_id")
-    b = block_size(F.col("error_cap"))
-    block = F.floor(row_id / b)
-    pos = F.pmod(row_id, b)
-    complete = (block + F.lit(1)) * b <= F.col("rows")
-    error_row = block * b + b - F.lit(1)
-    context_len = F.pmod(_h(seed, run_id, block, F.lit("context")), F.lit(7)) + F.lit(2)
-    is_error = F.coalesce(complete & (pos == b - F.lit(1)), F.lit(False))
-    in_track = F.coalesce(complete & (pos >= b - F.lit(1) - context_len) & (pos < b - F.lit(1)), F.lit(False))
-    track = F.when(is_error | in_track, error_row).otherwise(row_id)
-    level = F.when(is_error, F.lit("error")).otherwise(_pick(CONTEXT_LEVELS, _h(seed, run_id, row_id, F.lit("level"))))
+    ids = _row_ids(runs, chunk_rows).select(
+        "run_id", "row_id", "seed", "rows", "rate", "error_delay_ms", block_size(F.col("error_cap")).alias("_b")
+    )
+    b = F.col("_b")
+    placed = ids.select(
+        "*",
+        F.floor(row_id / b).alias("_block"),
+        F.pmod(row_id, b).alias("_pos"),
+    ).select(
+        "*",
+        F.coalesce((F.col("_block") + F.lit(1)) * b <= F.col("rows"), F.lit(False)).alias("_complete"),
+        (F.pmod(_h(seed, run_id, F.col("_block"), F.lit("context")), F.lit(7)) + F.lit(2)).alias("_context_len"),
+    )
+    pos, complete = F.col("_pos"), F.col("_complete")
+    is_error = complete & (pos == b - F.lit(1))
+    in_track = complete & (pos >= b - F.lit(1) - F.col("_context_len")) & (pos < b - F.lit(1))
+    roles = placed.select(
+        "run_id", "row_id", "seed", "rate", "error_delay_ms",
+        F.coalesce(is_error, F.lit(False)).alias("_is_error"),
+        F.when(F.coalesce(is_error | in_track, F.lit(False)), F.col("_block") * b + b - F.lit(1)).otherwise(row_id).alias("_track"),
+    )
+    err = F.col("_is_error")
+    level = F.when(err, F.lit("error")).otherwise(_pick(CONTEXT_LEVELS, _h(seed, run_id, row_id, F.lit("level"))))
     offset_us = (row_id.cast("double") * F.lit(1_000_000.0) / F.col("rate")).cast("bigint") + F.when(
-        is_error, F.col("error_delay_ms") * F.lit(1000)
+        err, F.col("error_delay_ms") * F.lit(1000)
     ).otherwise(F.lit(0))
     event_time = F.timestamp_micros(F.unix_micros(F.to_timestamp(F.lit(start))) + offset_us)
-    out = ids.select(
+    fields = roles.select(
         "run_id",
         "row_id",
         level.alias("level"),
-        _track_uuid(seed, run_id, track).alias("trackId"),
-        _body(seed, run_id, row_id).alias("body"),
+        _track_uuid(seed, run_id, F.col("_track")).alias("trackId"),
         event_time.alias("event_time"),
+        "seed",
+    )
+    return fields.select(
+        "run_id",
+        "row_id",
+        "level",
+        "trackId",
+        _body(seed, run_id, row_id).alias("body"),
+        payload_ts_text(F.col("event_time")).alias("ts"),
+        "event_time",
     )
-    return out.select("run_id", "row_id", "level", "trackId", "body", payload_ts_text(F.col("event_time")).alias("ts"), "event_time")
 
 
 def render_generated(messages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def render_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reduce_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate, render as raw lines, split and join: the error context of every run."""
     lines = synthetic.render_generated(synthetic.synthetic_logs(_runs(spark, tables_dir)))
-    entries = parsing.parse_logs(lines, keep=("run_id",))
+    entries = parsing.parse_logs(lines, keep=("run_id",), isolate=True)
     decoded = entries.select("run_id", "level", decode_payload(F.col("msg")).alias("_p")).select(
         "run_id", "level", *[F.col("_p").getField(f).alias(f"p_{f}") for f in PAYLOAD_FIELDS]
     )

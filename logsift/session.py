@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 # Settings a logsift session should run with. UTC makes window boundaries and
 # rendered times independent of the machine; adaptive execution measures
 # join sides at run time (broadcasting only a side it has measured as small)
-# and splits a partition that one hot tracking id has made too large.
+# and splits a partition that one hot tracking id has made too large. The
+# method-size cap keeps generated code within what the JVM compiles.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,8 +33,14 @@ def build_session(master: str | None = None, app_name: str = "logsift", conf: di
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Read and write times in UTC, as every job here expects."""
+    """Read and write times in UTC, as every job here expects.
+
+    Also caps the size of a generated method at the JVM's own JIT limit, so
+    that wide projections fall back to split, compiled code rather than one
+    method that the JVM would only interpret.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
