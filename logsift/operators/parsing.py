@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.lines import envelope_time, line_parts
-from logsift.functions.text import record_text
+from logsift.functions.lines import (
+    envelope_of,
+    envelope_time,
+    line_parts,
+    message_after,
+    plain_message,
+    standard_fields,
+)
+from logsift.functions.text import record_text, trim_control
 from logsift.schemas import ERROR_LEVEL, LINE_PATTERN, ROUTE_CONTEXT, ROUTE_ERROR, ROUTE_REJECTED
 
 ENTRY_COLUMNS = ("dateTime", "level", "thread", "location", "msg")
@@ -18,24 +25,15 @@ def decode_value(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     return df.select(*keep, record_text(F.col(value)).alias("value"))
 
 
-def _split_line(text: Column, pattern: str) -> list[Column]:
-    parts = line_parts(text, pattern)
-    return [
-        parts["accepted"].alias("_accepted"),
-        parts["time_text"].alias("time_text"),
-        parts["level"].alias("level"),
-        parts["thread"].alias("thread"),
-        parts["location"].alias("location"),
-        parts["msg"].alias("msg"),
-    ]
+_FIELD_NAMES = ("accepted", "time_text", "level", "thread", "location", "msg")
+
+
+def _named(parts: dict) -> list[Column]:
+    return [parts[name].alias("_accepted" if name == "accepted" else name) for name in _FIELD_NAMES]
 
 
 def classify_lines(
-    df: DataFrame,
-    value: str = "value",
-    keep: tuple[str, ...] = (),
-    pattern: str = LINE_PATTERN,
-    isolate: bool = False,
+    df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), pattern: str = LINE_PATTERN
 ) -> DataFrame:
     """Every record with its parse: ``_accepted``, the five fields and ``raw`` text.
 
@@ -43,26 +41,29 @@ def classify_lines(
     strings on rejected rows; use :func:`parse_logs` or :func:`route_logs`
     rather than reading them directly.
 
-    With ``isolate``, the fields come from a generator over a one-element
-    array. A later filter on them then stays above the parse instead of
-    being pushed below it with its input expression copied into the
-    condition; use it when the lines are themselves computed at some cost
-    (e.g. rendered in the same plan), so they are built once per row.
+    The trimmed line and, for the standard layout, its envelope are computed
+    in their own projections, and the fields come from a generator over a
+    one-element array. A later filter on the fields then stays above the
+    parse instead of being pushed below it with the pattern matches copied
+    into its condition, so each record is decoded and matched once.
     """
-    text = record_text(F.col(value))
-    decoded = df.select(*keep, text.alias("raw"))
-    fields = _split_line(F.col("raw"), pattern)
-    if isolate:
-        return decoded.select(*keep, "raw", F.inline(F.array(F.struct(*fields))))
-    return decoded.select(*keep, "raw", *fields)
+    decoded = df.select(*keep, record_text(F.col(value)).alias("raw"))
+    lined = decoded.select(*keep, "raw", trim_control(F.col("raw")).alias("_line"))
+    if pattern == LINE_PATTERN:
+        staged = lined.select(*keep, "raw", "_line", envelope_of(F.col("_line")).alias("_envelope")).select(
+            *keep, "raw", "_line", "_envelope", message_after(F.col("_line"), F.col("_envelope")).alias("_rest")
+        ).select(
+            *keep, "raw", "_line", "_envelope", "_rest", plain_message(F.col("_envelope"), F.col("_rest")).alias("_plain")
+        )
+        parts = standard_fields(F.col("_line"), F.col("_envelope"), F.col("_rest"), F.col("_plain"))
+    else:
+        staged = lined
+        parts = line_parts(F.col("_line"), pattern, trimmed=True)
+    return staged.select(*keep, "raw", F.inline(F.array(F.struct(*_named(parts)))))
 
 
 def parse_logs(
-    df: DataFrame,
-    value: str = "value",
-    keep: tuple[str, ...] = (),
-    pattern: str = LINE_PATTERN,
-    isolate: bool = False,
+    df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), pattern: str = LINE_PATTERN
 ) -> DataFrame:
     """Turn raw log records into entries: ``dateTime, level, thread, location, msg``.
 
@@ -73,7 +74,7 @@ def parse_logs(
     ``" - "`` that follows the location. An unreadable time gives a null
     ``dateTime`` and the entry stays.
     """
-    parsed = classify_lines(df, value, keep, pattern, isolate).where(F.col("_accepted"))
+    parsed = classify_lines(df, value, keep, pattern).where(F.col("_accepted"))
     return parsed.select(*keep, envelope_time(F.col("time_text")).alias("dateTime"), *ENTRY_COLUMNS[1:])
 
 

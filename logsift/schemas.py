@@ -39,7 +39,11 @@ LOG_FILE_LINE_SCHEMA = T.StructType(
 # The pattern-layout log line: time, level, thread, location and message.
 # The thread is either bracketed or the shortest run of text before the
 # location; the message starts after the first " - " that follows the location.
-LINE_PATTERN = r"\[([^\]]+)\] (\S+) +(\[[^\]]*\]|.+?) (\S+) - (.+)"
+LINE_PREFIX_PATTERN = r"\[([^\]]+)\] (\S+) +(\[[^\]]*\]|.+?) (\S+) - "
+LINE_PATTERN = LINE_PREFIX_PATTERN + r"(.+)"
+
+# Characters that end a line for the pattern's "."; the message may hold none.
+LINE_TERMINATORS = ("\n", "\r", "\u0085", "\u2028", "\u2029")
 
 # Envelope time inside the leading brackets, e.g. "05/Mar/2024:10:00:00 +0000".
 ENVELOPE_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
