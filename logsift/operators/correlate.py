@@ -8,6 +8,12 @@ No join hint is given. With adaptive execution on, Spark measures both sides
 at run time: a small error side is broadcast, and a hot tracking id on the
 context side is split across tasks by the skew-join rule, so one id holding a
 large share of the traffic does not land in a single task.
+
+Streaming joins have no adaptive execution, and their state is kept per key:
+there ``salt_buckets`` spreads each key over that many buckets. A context row
+goes to one bucket chosen by a hash of its fields, and each error row is
+copied into every bucket, so every pair still meets exactly once while a
+hot id's context is shared among ``salt_buckets`` tasks and state stores.
 """
 
 from pyspark.sql import DataFrame
@@ -17,22 +23,35 @@ from logsift.schemas import PAYLOAD_FIELDS
 
 
 def error_context(
-    errors: DataFrame, context: DataFrame, key: str = "trackId", scope: tuple[str, ...] = ()
+    errors: DataFrame,
+    context: DataFrame,
+    key: str = "trackId",
+    scope: tuple[str, ...] = (),
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """Each context payload once per error payload on its track: ``level, trackId, body, ts``.
 
     ``errors`` and ``context`` are decoded payload tables. Only the key of the
     error side is read, so the other error fields are never decoded. ``scope``
     names further columns that must match too (e.g. a run id) and are kept
-    in front of the output.
+    in front of the output. ``salt_buckets`` above 1 spreads each key over
+    that many buckets (see the module notes).
     """
     error_keys = errors.select(
         *[F.col(c).alias(f"_error_{c}") for c in scope], F.col(key).alias("_error_key")
     ).where(F.col("_error_key").isNotNull())
+    context_rows = context.where(F.col(key).isNotNull())
     condition = F.col(key) == F.col("_error_key")
     for c in scope:
         condition = condition & (F.col(c) == F.col(f"_error_{c}"))
-    matched = context.where(F.col(key).isNotNull()).join(error_keys, condition, "inner")
+    if salt_buckets > 1:
+        buckets = F.lit(salt_buckets)
+        context_rows = context_rows.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in (*scope, *PAYLOAD_FIELDS)]), buckets).cast("int")
+        )
+        error_keys = error_keys.withColumn("_error_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        condition = condition & (F.col("_salt") == F.col("_error_salt"))
+    matched = context_rows.join(error_keys, condition, "inner")
     return matched.select(*scope, *PAYLOAD_FIELDS)
 
 
@@ -43,6 +62,7 @@ def error_context_within(
     after: str = "0 seconds",
     key: str = "trackId",
     time_col: str = "event_time",
+    salt_buckets: int = 1,
 ) -> DataFrame:
     """Error context limited to messages logged within a window around their error.
 
@@ -63,6 +83,13 @@ def error_context_within(
         & (F.col("context_time") >= F.col("error_time") - F.expr(f"INTERVAL {before}"))
         & (F.col("context_time") <= F.col("error_time") + F.expr(f"INTERVAL {after}"))
     )
+    if salt_buckets > 1:
+        buckets = F.lit(salt_buckets)
+        context_side = context_side.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in PAYLOAD_FIELDS]), buckets).cast("int")
+        )
+        error_side = error_side.withColumn("_error_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        condition = condition & (F.col("_salt") == F.col("_error_salt"))
     matched = context_side.join(error_side, condition, "inner")
     return matched.select(*PAYLOAD_FIELDS, "context_time", "error_time")
 

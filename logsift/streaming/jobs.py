@@ -21,19 +21,26 @@ def decoded_topic(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return payloads.decode_payloads(records, keep=keep)
 
 
-def reduce_topics(context_records: DataFrame, error_records: DataFrame) -> DataFrame:
+# Buckets per tracking id in streaming joins, so that one hot id's context is
+# held by several state stores and tasks rather than one.
+SALT_BUCKETS = 16
+
+
+def reduce_topics(context_records: DataFrame, error_records: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Join the non-error and error payload streams on tracking id; unbounded join state.
 
     Without a watermark the join never drops a row as late: a context message
     may arrive before or after its error, in the same or a later micro-batch.
     """
-    return correlate.error_context(decoded_topic(error_records), decoded_topic(context_records))
+    return correlate.error_context(
+        decoded_topic(error_records), decoded_topic(context_records), salt_buckets=salt_buckets
+    )
 
 
-def reduced_topic(context_records: DataFrame, error_records: DataFrame) -> DataFrame:
+def reduced_topic(context_records: DataFrame, error_records: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """One stream of what the reduced topic holds: errors verbatim plus encoded context."""
     relayed = routing.relay_errors(error_records)
-    encoded = payloads.encode_payloads(reduce_topics(context_records, error_records))
+    encoded = payloads.encode_payloads(reduce_topics(context_records, error_records, salt_buckets))
     return correlate.errors_with_context(relayed, encoded)
 
 
@@ -46,12 +53,12 @@ def _payload_view(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"p_{f}").alias(f) for f in PAYLOAD_FIELDS])
 
 
-def reduce_raw(raw_records: DataFrame) -> DataFrame:
+def reduce_raw(raw_records: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Raw lines to error context in one query: parse, split, decode and join, no intermediate topics."""
     entries = _decoded_entries(parsing.parse_logs(raw_records))
     errors = _payload_view(routing.error_entries(entries))
     context = _payload_view(routing.non_error_entries(entries))
-    return correlate.error_context(errors, context)
+    return correlate.error_context(errors, context, salt_buckets=salt_buckets)
 
 
 def split_errors(raw_records: DataFrame) -> DataFrame:
@@ -99,6 +106,7 @@ def error_context_within(
     before: str = "6 hours",
     after: str = "0 seconds",
     watermark: str = "10 seconds",
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Error context with bounded state: both inputs watermarked, pairs within the time range.
 
@@ -107,7 +115,7 @@ def error_context_within(
     """
     context = payloads.with_event_time(decoded_topic(context_records), watermark=watermark)
     errors = payloads.with_event_time(decoded_topic(error_records), watermark=watermark)
-    return correlate.error_context_within(errors, context, before, after)
+    return correlate.error_context_within(errors, context, before, after, salt_buckets=salt_buckets)
 
 
 def log_folder_records(numbered_lines: DataFrame, topic: str = "logs") -> DataFrame:

@@ -76,6 +76,10 @@ def test_error_context_within_bounds_are_inclusive(spark):
         payloads.with_event_time(errors), payloads.with_event_time(context), "6 hours", "0 seconds"
     )
     assert sorted(r["body"] for r in joined.collect()) == ["at-bound", "same-time"]
+    salted = correlate.error_context_within(
+        payloads.with_event_time(errors), payloads.with_event_time(context), "6 hours", "0 seconds", salt_buckets=5
+    )
+    assert sorted(r["body"] for r in salted.collect()) == ["at-bound", "same-time"]
     row = joined.where(F.col("body") == "same-time").first()
     assert row["error_time"] == dt.datetime(2024, 3, 5, 10)
 
@@ -122,3 +126,11 @@ def test_hot_tracking_id_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("buckets", [2, 7, 16])
+def test_salted_join_gives_the_same_rows(sides, buckets):
+    context, errors = sides
+    plain = sorted(tuple(r) for r in correlate.error_context(errors, context).collect())
+    salted = sorted(tuple(r) for r in correlate.error_context(errors, context, salt_buckets=buckets).collect())
+    assert salted == plain

@@ -58,10 +58,13 @@ def test_restart_and_late_data(spark, tmp_path):
         offset += 10
         context = stream_topic_dump(spark, str(ctx_dir))
         errors = stream_topic_dump(spark, str(err_dir))
-        q1 = run_available(jobs.reduce_topics(context, errors), FolderSink(str(tmp_path / "j1")), str(tmp_path / "cp1"))
+        # One bucket per key, so state rows count payload records one for one.
+        q1 = run_available(
+            jobs.reduce_topics(context, errors, salt_buckets=1), FolderSink(str(tmp_path / "j1")), str(tmp_path / "cp1")
+        )
         context = stream_topic_dump(spark, str(ctx_dir))
         errors = stream_topic_dump(spark, str(err_dir))
-        bounded = jobs.error_context_within(context, errors, "10 seconds", "0 seconds", "10 seconds")
+        bounded = jobs.error_context_within(context, errors, "10 seconds", "0 seconds", "10 seconds", salt_buckets=1)
         q2 = run_available(bounded, FolderSink(str(tmp_path / "j2")), str(tmp_path / "cp2"))
         got1 = sorted(r["body"] for r in spark.read.parquet(str(tmp_path / "j1")).collect()) if j1_out or step else []
         got2 = sorted(r["body"] for r in spark.read.parquet(str(tmp_path / "j2")).collect()) if j2_out or step else []
