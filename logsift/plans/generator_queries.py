@@ -10,7 +10,7 @@ from logsift.schemas import PAYLOAD_FIELDS
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "generator_runs")
+    return table(spark, tables_dir, "generator_runs", spread=False)
 
 
 def generate_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
