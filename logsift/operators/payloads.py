@@ -1,12 +1,11 @@
 """Payload decoding, encoding and event time, as table operators."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.payloads import (
     decode_payload,
     encode_payload,
-    payload_columns,
     payload_event_time,
     tagged_payload,
 )
@@ -17,6 +16,19 @@ from logsift.schemas import PAYLOAD_FIELDS
 DEFAULT_LATENESS = "10 seconds"
 
 
+def with_decoded(df: DataFrame, text: Column, keep: tuple[str, ...] = (), prefix: str = "") -> DataFrame:
+    """``keep`` plus the four payload fields of ``text``, named ``prefix + field``.
+
+    The decoded struct is the one element of an array fed to a generator, so
+    each text is parsed as JSON once: filters on the fields (such as the
+    join's non-null key) stay above the decode instead of being pushed below
+    it with a second copy of the parse in their condition.
+    """
+    fields = ",".join(f"`{prefix}{name}`:string" for name in PAYLOAD_FIELDS)
+    payload = decode_payload(text).cast(f"struct<{fields}>")
+    return df.select(*keep, F.inline(F.array(payload)))
+
+
 def decode_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode JSON payload records with the fixed schema: ``level, trackId, body, ts``.
 
@@ -24,8 +36,7 @@ def decode_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     ignored, and a record that is not one complete JSON object gives nulls in
     all four. Values are neither trimmed nor case-folded.
     """
-    payload = decode_payload(record_text(F.col(value)))
-    return df.select(*keep, payload.alias("_p")).select(*keep, *payload_columns(F.col("_p")))
+    return with_decoded(df, record_text(F.col(value)), keep)
 
 
 def encode_payloads(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

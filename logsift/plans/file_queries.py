@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.payloads import decode_payload
-from logsift.operators import correlate, parsing, routing, stats
+from logsift.operators import correlate, parsing, payloads, routing, stats
 from logsift.plans.tables import table
 from logsift.schemas import PAYLOAD_FIELDS
 from logsift.session import shared_folder
@@ -43,13 +42,10 @@ def level_counts_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_context_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error context straight from the log files: parse, split, decode, join."""
     entries = parsing.parse_logs(_lines(spark, tables_dir))
-    decoded = entries.select("level", decode_payload(F.col("msg")).alias("_p")).select(
-        "level", *[F.col("_p").getField(f).alias(f) for f in PAYLOAD_FIELDS[1:]],
-        F.col("_p").getField("level").alias("payload_level"),
-    )
+    decoded = payloads.with_decoded(entries, F.col("msg"), keep=("level",), prefix="p_")
 
     def payload_view(df: DataFrame) -> DataFrame:
-        return df.select(F.col("payload_level").alias("level"), *PAYLOAD_FIELDS[1:])
+        return df.select(*[F.col(f"p_{f}").alias(f) for f in PAYLOAD_FIELDS])
 
     errors = payload_view(routing.error_entries(decoded))
     context = payload_view(routing.non_error_entries(decoded))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.payloads import decode_payload
-from logsift.operators import correlate, parsing, routing, synthetic
+from logsift.operators import correlate, parsing, payloads, routing, synthetic
 from logsift.plans.tables import table
 from logsift.schemas import PAYLOAD_FIELDS
 
@@ -39,9 +38,7 @@ def reduce_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate, render as raw lines, split and join: the error context of every run."""
     lines = synthetic.render_generated(synthetic.synthetic_logs(_runs(spark, tables_dir)))
     entries = parsing.parse_logs(lines, keep=("run_id",))
-    decoded = entries.select("run_id", "level", decode_payload(F.col("msg")).alias("_p")).select(
-        "run_id", "level", *[F.col("_p").getField(f).alias(f"p_{f}") for f in PAYLOAD_FIELDS]
-    )
+    decoded = payloads.with_decoded(entries, F.col("msg"), keep=("run_id", "level"), prefix="p_")
 
     def payload_view(df: DataFrame) -> DataFrame:
         return df.select("run_id", *[F.col(f"p_{f}").alias(f) for f in PAYLOAD_FIELDS])

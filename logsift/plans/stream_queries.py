@@ -10,7 +10,6 @@ session's shared checkpoint directory.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.payloads import decode_payload, payload_columns
 from logsift.session import shared_folder, use_utc
 from logsift.sources.files import read_numbered_lines
 from logsift.sources.topics import line_record_source, stream_topic_dump
@@ -38,7 +37,7 @@ def _run_complete(spark: SparkSession, df: DataFrame, purpose: str, order_by: tu
 
 
 def _decode_reduced(values: DataFrame) -> DataFrame:
-    return values.select(decode_payload(F.col("value")).alias("_p")).select(*payload_columns(F.col("_p")))
+    return jobs.payloads.with_decoded(values, F.col("value"))
 
 
 def reduce_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.lines import render_line
-from logsift.functions.payloads import decode_payload, payload_columns
+from logsift.functions.payloads import decode_payload
 from logsift.functions.text import record_text
 from logsift.operators import correlate, parsing, payloads, routing, stats
 from logsift.plans.tables import table
@@ -33,11 +33,8 @@ def _entries(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = POSIT
 
 
 def _decoded_entries(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Entries with their message decoded as a payload; ``level`` becomes the envelope level."""
-    payload = decode_payload(F.col("msg")).alias("_p")
-    return entries.select(*keep, "level", payload).select(
-        *keep, "level", *[F.col("_p").getField(f).alias(f"payload_{f}") for f in PAYLOAD_FIELDS]
-    )
+    """Entries with their message decoded as ``payload_*`` fields beside the envelope ``level``."""
+    return payloads.with_decoded(entries, F.col("msg"), keep=(*keep, "level"), prefix="payload_")
 
 
 def _payload_view(decoded: DataFrame) -> DataFrame:
@@ -223,9 +220,7 @@ def error_context_within_from_raw(spark: SparkSession, tables_dir: str) -> DataF
 def reduce_json_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error context for JSON-layout records: route, decode the embedded payload, join."""
     fields = routing.json_layout_fields(table(spark, tables_dir, "json_log_topic"))
-    decoded = fields.select("route", decode_payload(F.col("message_text")).alias("_p")).select(
-        "route", *payload_columns(F.col("_p"))
-    )
+    decoded = payloads.with_decoded(fields, F.col("message_text"), keep=("route",))
     errors = decoded.where(F.col("route") == F.lit("stderr"))
     context = decoded.where(F.col("route") == F.lit("stdout"))
     return correlate.error_context(errors, context)

@@ -8,7 +8,6 @@ operators serve batch tables, so a job's batch run is its reference.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.payloads import decode_payload
 from logsift.operators import correlate, parsing, payloads, routing, stats
 from logsift.schemas import PAYLOAD_FIELDS
 from logsift.sources.topics import line_records
@@ -45,8 +44,7 @@ def reduced_topic(context_records: DataFrame, error_records: DataFrame, salt_buc
 
 
 def _decoded_entries(entries: DataFrame) -> DataFrame:
-    decoded = entries.select("level", decode_payload(F.col("msg")).alias("_p"))
-    return decoded.select("level", *[F.col("_p").getField(f).alias(f"p_{f}") for f in PAYLOAD_FIELDS])
+    return payloads.with_decoded(entries, F.col("msg"), keep=("level",), prefix="p_")
 
 
 def _payload_view(df: DataFrame) -> DataFrame:
