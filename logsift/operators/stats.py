@@ -123,3 +123,37 @@ def level_crosscheck(rows: DataFrame, envelope_level: str = "level", payload_lev
     return rows.groupBy(
         F.col(envelope_level).alias("envelope_level"), F.col(payload_level).alias("payload_level")
     ).agg(F.count(F.lit(1)).alias("count"))
+
+
+def windowed_arrival_lag(
+    rows: DataFrame, bound: str = "10 seconds", duration: str = "1 hour", time_col: str = "event_time", arrival: str = "timestamp"
+) -> DataFrame:
+    """Per window of event time: rows, rows arriving more than ``bound`` after their event, largest lag.
+
+    The lag is arrival time minus event time, in seconds. The share of late
+    rows shows what a watermark of ``bound`` would drop.
+    """
+    timed = rows.where(F.col(time_col).isNotNull() & F.col(arrival).isNotNull())
+    lag = (F.unix_micros(F.col(arrival)) - F.unix_micros(F.col(time_col))).cast("double") / F.lit(1_000_000.0)
+    late = F.col(arrival) > F.col(time_col) + F.expr(f"INTERVAL {bound}")
+    counts = (
+        timed.select(_windowed(time_col, duration), lag.alias("_lag"), late.alias("_late"))
+        .groupBy("_w")
+        .agg(F.count(F.lit(1)).alias("total"), _count_if(F.col("_late")).alias("late"), F.max("_lag").alias("max_lag_seconds"))
+    )
+    return counts.select(*_flat_window(), "total", "late", "max_lag_seconds")
+
+
+def repeated_values(records: DataFrame, value: str = "value", scope: tuple[str, ...] = ("topic",)) -> DataFrame:
+    """Values that occur more than once: the first copy's ``partition, offset`` and the number of copies.
+
+    Copies are counted per ``scope`` (the topic); the first copy is the one
+    with the smallest partition and offset. A null value is never a copy.
+    """
+    first = F.min(F.struct(F.col("partition"), F.col("offset"))).alias("_first")
+    grouped = records.where(F.col(value).isNotNull()).groupBy(*scope, F.col(value)).agg(
+        first, F.count(F.lit(1)).alias("copies")
+    )
+    return grouped.where(F.col("copies") > 1).select(
+        *scope, F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"), "copies"
+    )

@@ -279,3 +279,23 @@ def event_time_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of payload event time: accepted lines, envelope errors and their share."""
     return stats.windowed_error_share(_timed_lines(spark, tables_dir), "1 hour", "event_time", "level")
+
+
+# Data-quality reports ---------------------------------------------------------------
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of payload event time: accepted raw lines, those arriving over 10 s late, the largest lag.
+
+    Sizes the watermark of the streaming jobs from the data itself.
+    """
+    entries = parsing.parse_logs(_raw(spark, tables_dir), keep=("timestamp",))
+    decoded = _decoded_entries(entries, keep=("timestamp",))
+    timed = payloads.with_event_time(decoded, ts="payload_ts")
+    return stats.windowed_arrival_lag(timed, "10 seconds", "1 hour")
+
+
+def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-topic values delivered more than once: where the first copy sits and how many copies there are."""
+    records = parsing.decode_value(_raw(spark, tables_dir), keep=("topic", "partition", "offset"))
+    return stats.repeated_values(records)
