@@ -20,8 +20,14 @@ def generate_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generated_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: messages made, errors made and the error share, counted from the generated rows."""
-    mix = synthetic.generated_level_mix(synthetic.synthetic_logs(_runs(spark, tables_dir)))
-    return mix.select("run_id", "total", "error", "error_share")
+    runs = _runs(spark, tables_dir)
+    mix = synthetic.generated_level_mix(synthetic.synthetic_logs(runs)).select("run_id", "total", "error")
+    # A run that makes no messages still gets its row, with zero counts.
+    counted = runs.select("run_id").join(mix, "run_id", "left")
+    total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
+    error = F.coalesce(F.col("error"), F.lit(0)).cast("bigint")
+    share = F.try_divide(error.cast("double"), total.cast("double"))
+    return counted.select("run_id", total.alias("total"), error.alias("error"), share.alias("error_share"))
 
 
 def generated_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
