@@ -120,3 +120,14 @@ def route_logs(
     )
     routed_value = F.when(accepted, F.col("msg")).otherwise(F.col("raw"))
     return parsed.select(*keep, route.alias("route"), routed_value.alias("value"))
+
+
+def error_line_candidates(df: DataFrame, value: str = "value") -> DataFrame:
+    """Records that may be error lines: those holding ``"] ERROR "``.
+
+    An accepted line with envelope level exactly ``ERROR`` always holds the
+    time's closing bracket, a space, the level and a space, so this cheap
+    substring test keeps every error line while skipping the pattern match
+    for the large majority of records. Parse the result as usual.
+    """
+    return df.where(record_text(F.col(value)).contains("] " + ERROR_LEVEL + " "))

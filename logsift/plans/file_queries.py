@@ -41,14 +41,16 @@ def level_counts_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_context_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error context straight from the log files: parse, split, decode, join."""
-    entries = parsing.parse_logs(_lines(spark, tables_dir))
-    decoded = payloads.with_decoded(entries, F.col("msg"), keep=("level",), prefix="p_")
+    def decoded(lines: DataFrame) -> DataFrame:
+        entries = parsing.parse_logs(lines)
+        return payloads.with_decoded(entries, F.col("msg"), keep=("level",), prefix="p_")
 
     def payload_view(df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f"p_{f}").alias(f) for f in PAYLOAD_FIELDS])
 
-    errors = payload_view(routing.error_entries(decoded))
-    context = payload_view(routing.non_error_entries(decoded))
+    lines = _lines(spark, tables_dir)
+    errors = payload_view(routing.error_entries(decoded(parsing.error_line_candidates(lines))))
+    context = payload_view(routing.non_error_entries(decoded(lines)))
     return correlate.error_context(errors, context)
 
 

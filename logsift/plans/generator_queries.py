@@ -43,14 +43,16 @@ def render_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reduce_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate, render as raw lines, split and join: the error context of every run."""
     lines = synthetic.render_generated(synthetic.synthetic_logs(_runs(spark, tables_dir)))
-    entries = parsing.parse_logs(lines, keep=("run_id",))
-    decoded = payloads.with_decoded(entries, F.col("msg"), keep=("run_id", "level"), prefix="p_")
+
+    def decoded(df: DataFrame) -> DataFrame:
+        entries = parsing.parse_logs(df, keep=("run_id",))
+        return payloads.with_decoded(entries, F.col("msg"), keep=("run_id", "level"), prefix="p_")
 
     def payload_view(df: DataFrame) -> DataFrame:
         return df.select("run_id", *[F.col(f"p_{f}").alias(f) for f in PAYLOAD_FIELDS])
 
-    errors = payload_view(routing.error_entries(decoded))
-    context = payload_view(routing.non_error_entries(decoded))
+    errors = payload_view(routing.error_entries(decoded(parsing.error_line_candidates(lines))))
+    context = payload_view(routing.non_error_entries(decoded(lines)))
     return correlate.error_context(errors, context, scope=("run_id",))
 
 

@@ -14,7 +14,7 @@ from logsift.functions.payloads import decode_payload
 from logsift.functions.text import record_text
 from logsift.operators import correlate, parsing, payloads, routing, stats
 from logsift.plans.tables import table
-from logsift.schemas import ERROR_LEVEL, PAYLOAD_FIELDS
+from logsift.schemas import PAYLOAD_FIELDS
 from logsift.session import shared_folder
 
 POSITION = ("partition", "offset")
@@ -42,14 +42,8 @@ def _payload_view(decoded: DataFrame) -> DataFrame:
 
 
 def _raw_error_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted raw lines with envelope level exactly ERROR.
-
-    An error line always holds ``"] ERROR "`` (the time's closing bracket, the
-    level and its padding), so a cheap substring test skips the pattern match
-    for the large majority of records.
-    """
-    raw = _raw(spark, tables_dir)
-    candidates = raw.where(record_text(F.col("value")).contains("] " + ERROR_LEVEL + " "))
+    """Accepted raw lines with envelope level exactly ERROR, parsing only likely candidates."""
+    candidates = parsing.error_line_candidates(_raw(spark, tables_dir))
     return routing.error_entries(parsing.parse_logs(candidates))
 
 
