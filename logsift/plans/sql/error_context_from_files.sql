@@ -1,4 +1,4 @@
--- error_context_from_files: reference result in DuckDB SQL over the input tables, registered as views by name.
+-- error_context_from_files: expected result in DuckDB SQL over the input tables, registered as views by name.
 WITH lines AS (
   SELECT path, line_no, value AS raw, regexp_replace(value, '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g') AS line FROM log_files
 ), matched AS (

@@ -1,4 +1,4 @@
--- generated_error_share: reference result in DuckDB SQL over the input tables, registered as views by name.
+-- generated_error_share: expected result in DuckDB SQL over the input tables, registered as views by name.
 WITH b AS (
   SELECT run_id, rows, error_cap,
          CASE WHEN error_cap <= 0 THEN NULL ELSE greatest(11, CAST(ceil(1 / error_cap) AS BIGINT)) END AS block

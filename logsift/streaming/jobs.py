@@ -2,7 +2,7 @@
 
 Each function builds the query's DataFrame from its input streams; pick the
 sink and trigger with :func:`logsift.streaming.runner.start`. The same
-operators serve batch tables, so a job's batch run is its reference.
+operators serve batch tables, so a job's batch run is the result its stream must reach.
 """
 
 from pyspark.sql import DataFrame

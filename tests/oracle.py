@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with an expected-result query run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import math
@@ -19,7 +19,7 @@ TABLES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("logsift.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
@@ -56,7 +56,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def diff(spark_df, tables_dir: str, sql: str, limit: int = 5) -> str:
-    """Empty when the Spark result and the reference are equal as multisets of rows."""
+    """Empty when the Spark result and the expected result are equal as multisets of rows."""
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
@@ -67,6 +67,6 @@ def diff(spark_df, tables_dir: str, sql: str, limit: int = 5) -> str:
     only_s = list((s - d).elements())[:limit]
     only_d = list((d - s).elements())[:limit]
     return (
-        f"spark {sum(s.values())} rows, reference {sum(d.values())} rows\n"
-        f"only in spark: {only_s}\nonly in reference: {only_d}"
+        f"spark {sum(s.values())} rows, expected {sum(d.values())} rows\n"
+        f"only in spark: {only_s}\nonly in expected: {only_d}"
     )

@@ -1,11 +1,11 @@
-"""Every job with reference SQL equals that SQL, run by DuckDB over the same tables."""
+"""Every job with expected-result SQL equals that SQL, run by DuckDB over the same tables."""
 
 from importlib import resources
 
 import pytest
 
 from logsift.plans import file_queries, generator_queries, stream_queries, topic_queries
-from tests.oracle import diff, reference_sql
+from tests.oracle import diff, expected_sql
 
 # Streaming jobs come first so a job that has both forms is checked in the form it runs.
 MODULES = (stream_queries, topic_queries, file_queries, generator_queries)
@@ -28,13 +28,13 @@ NAMES = sorted(
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_expected_sql(spark, data_root, name, scale):
     tables = f"{data_root}/{scale}"
     result = _job(name)(spark, tables)
-    assert diff(result, tables, reference_sql(name)) == ""
+    assert diff(result, tables, expected_sql(name)) == ""
 
 
 @pytest.mark.parametrize("name", ["reduce_raw_logs", "error_context", "split_raw_topic", "level_crosscheck", "route_log_files"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_root, name):
     tables = f"{data_root}/odd"
-    assert diff(_job(name)(spark, tables), tables, reference_sql(name)) == ""
+    assert diff(_job(name)(spark, tables), tables, expected_sql(name)) == ""
