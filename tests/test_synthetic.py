@@ -102,3 +102,16 @@ def test_level_mix_per_run(spark, runs):
     mix = {r["run_id"]: r for r in synthetic.generated_level_mix(synthetic.synthetic_logs(runs)).collect()}
     assert mix[1]["total"] == 1000 and mix[1]["error"] == 50
     assert mix[3]["error"] == 0 and mix[3]["error_share"] == 0.0
+
+
+def test_error_share_has_a_row_for_every_run(spark, runs, tmp_path):
+    from logsift.plans.generator_queries import generated_error_share
+
+    runs.write.parquet(str(tmp_path / "generator_runs.parquet"))
+    got = {r["run_id"]: (r["total"], r["error"], r["error_share"]) for r in generated_error_share(spark, str(tmp_path)).collect()}
+    assert set(got) == {r[0] for r in RUNS}
+    assert got[6] == (0, 0, None)
+    assert got[1] == (1000, 50, 0.05)
+    for run_id, rows, _rate, cap, _delay, _seed in RUNS:
+        if rows:
+            assert got[run_id][2] <= cap
