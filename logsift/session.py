@@ -1,9 +1,8 @@
 """Session settings the jobs rely on, and the shared folder they write into."""
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a logsift session should run with. UTC makes window boundaries and
 # rendered times independent of the machine; adaptive execution measures
@@ -43,18 +42,37 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the cluster's shared checkpoint directory.
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate data that the driver and every executor can reach.
 
-    The base is the session's ``spark.checkpoint.dir`` (or the directory set
-    with ``setCheckpointDir``), which every executor can reach. Only a local
-    session with neither set falls back to a fresh temporary directory.
+    This is the session's ``spark.checkpoint.dir`` (or the directory given to
+    ``setCheckpointDir``); a session with neither uses its warehouse folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        base = tempfile.mkdtemp(prefix="logsift-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    return base.rstrip("/")
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, unique folder under :func:`shared_root`."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that a lost executor repeats no earlier step."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to a new shared folder and read back.
+
+    Like :func:`checkpointed`, but in columns: smaller, and later steps read
+    only what they need. The folder stays until the shared folder is emptied.
+    """
+    path = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
