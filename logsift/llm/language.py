@@ -87,7 +87,7 @@ def _profiles(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([letter_profile(text.as_py() or b"") for text in batch.column("text")]).reshape(batch.num_rows, -1)
 
 
-def fit_language_model(examples: DataFrame, text_col: str = "text", language_col: str = "lang", rows_per_language: int = 1500) -> LanguageModel | None:
+def fit_language_model(examples: DataFrame, text_col: str = "text", language_col: str = "lang", rows_per_language: int = 600) -> LanguageModel | None:
     """Fit on about ``rows_per_language`` rows of each language, chosen by a hash of the text.
 
     Rows without a text, a letter or a language are no examples. Returns None
@@ -106,7 +106,7 @@ def fit_language_model(examples: DataFrame, text_col: str = "text", language_col
             yield pa.record_batch([batch.column(0), pa.array([p.tobytes() for p in profiles], pa.binary())], names=["lang", "profile"])
 
     found = sample.select("lang", F.col("text").cast("binary")).mapInArrow(run, "lang string, profile binary").toArrow().sort_by([("lang", "ascending"), ("profile", "ascending")])
-    profiles = np.array([np.frombuffer(p.as_py(), dtype=np.float32) for p in found.column("profile")], dtype=np.float64)
+    profiles = np.frombuffer(b"".join(found.column("profile").to_pylist()), dtype=np.float32).reshape(len(found), -1)
     return LanguageModel(profiles, found.column("lang").to_pylist()) if len(profiles) else None
 
 

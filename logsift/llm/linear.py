@@ -9,15 +9,15 @@ def fit_linear(rows: np.ndarray, positive: np.ndarray, hinge: bool, penalty: flo
     Minimises the mean squared hinge or logistic loss plus an L2 penalty by
     accelerated gradient descent; both classes weigh the same in the mean.
     """
-    x = np.hstack([rows, np.ones((len(rows), 1))])
+    x = np.hstack([rows, np.ones((len(rows), 1), dtype=rows.dtype)])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    step = 1.0 / (2.0 * float((x**2).sum(axis=1).max()) + penalty)
+    step = 1.0 / (2.0 * float(np.einsum("ij,ij->i", x, x).max()) + penalty)
     weights = ahead = np.zeros(x.shape[1])
     for i in range(steps):
-        margin = y * (x @ ahead)
+        margin = y * (x @ ahead.astype(x.dtype))
         slope = -2.0 * np.maximum(0.0, 1.0 - margin) if hinge else -1.0 / (1.0 + np.exp(np.clip(margin, -30, 30)))
-        moved = ahead - step * (x.T @ (slope * y * share) + penalty * ahead)
+        moved = ahead - step * (x.T @ (slope * y * share).astype(x.dtype) + penalty * ahead)
         ahead = moved + i / (i + 3.0) * (moved - weights)
         weights = moved
     return weights
