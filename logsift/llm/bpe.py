@@ -19,10 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsift.llm.batches import in_slices
+
 # How a text is cut into pieces before merging: contractions, runs of letters,
 # of digits and of other signs, each with one space before it, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 200_000
+_REMEMBERED = 100_000
 _KEYS_PER_BUCKET = 2
 _PRIME = 2**32 - 5
 
@@ -171,7 +173,7 @@ def encode_texts(documents: DataFrame, rank_path: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [encoder.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
@@ -185,7 +187,7 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
-        for batch in batches:
+        for batch in in_slices(batches):
             decoded = [encoder.decode(ids.as_py() or b"") for ids in batch.column(2)]
             yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], names=["doc_id", "n_tokens", "ids", "decoded"])
 

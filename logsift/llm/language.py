@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsift.llm.batches import in_slices
 from logsift.llm.linear import fit_linear, sigmoid
 
 UNDETERMINED = "und"
@@ -101,7 +102,7 @@ def fit_language_model(examples: DataFrame, text_col: str = "text", language_col
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             profiles = _profiles(batch).astype(np.float32)
             yield pa.record_batch([batch.column(0), pa.array([p.tobytes() for p in profiles], pa.binary())], names=["lang", "profile"])
 
@@ -124,11 +125,11 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, id_col:
     columns = "doc_id long, lang_pred string, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             known = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False)) if model else []
             languages, scores = np.full(batch.num_rows, UNDETERMINED, dtype=object), np.zeros(batch.num_rows)
-            for part in np.array_split(known, len(known) // 1000 + 1) if len(known) else []:
-                languages[part], scores[part] = model.predict(_profiles(batch.take(pa.array(part))))
+            if len(known):
+                languages[known], scores[known] = model.predict(_profiles(batch.take(pa.array(known))))
             yield pa.record_batch([batch.column(0), pa.array(languages.tolist(), pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), has_letter(text_col).alias("known"))

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsift.llm.batches import in_slices
 from logsift.session import stored
 
 WINDOW_WORDS = 50
@@ -47,7 +48,7 @@ def super_kmers(words: list[bytes], window: int, run: int) -> tuple[np.ndarray,
 
 
 def _minimisers(batches: Iterator[pa.RecordBatch], window: int, run: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         found = [super_kmers((text.as_py() or b"").split(), window, run) for text in batch.column(1)]
         owners = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
         columns = [np.concatenate([f[i] for f in found]) for i in range(3)] if found else [[], [], []]
@@ -59,7 +60,7 @@ def _minimisers(batches: Iterator[pa.RecordBatch], window: int, run: int) -> Ite
 
 def _packed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Cut the listed super-k-mers out of each text."""
-    for batch in batches:
+    for batch in in_slices(batches):
         keys, crowded, docs, starts, strings = [], [], [], [], []
         for doc_id, text, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
             words = text.split()
@@ -133,7 +134,7 @@ def _settle(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 
 
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         totals, removed, texts = [], [], []
         for text, spans in zip(batch.column(1), batch.column(2)):
             words = (text.as_py() or b"").split()
