@@ -2,6 +2,7 @@
 
     python -m logsift run TABLES_DIR JOB [--out FOLDER]
     python -m logsift reducer BROKERS STDOUT_TOPIC STDERR_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
+    python -m logsift reduced-topic BROKERS STDOUT_TOPIC STDERR_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
     python -m logsift relay BROKERS STDERR_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
     python -m logsift splitter BROKERS RAW_TOPIC STDERR_TOPIC STDOUT_TOPIC CHECKPOINT_DIR
     python -m logsift statistics BROKERS RAW_TOPIC CHECKPOINT_DIR
@@ -41,12 +42,14 @@ def main(argv: list[str]) -> None:
     streaming = {
         "reducer": apps.run_reducer,
         "relay": apps.run_relay,
+        "reduced-topic": apps.run_reduced_topic,
         "statistics": apps.run_statistics,
         "reduce-raw": apps.run_reduce_raw,
     }
     if command == "splitter":
-        for query in apps.run_splitters(spark, *args):
-            query.awaitTermination()
+        apps.run_splitters(spark, *args)
+        # Ends with the first query that stops or fails, so that no failure goes unnoticed.
+        spark.streams.awaitAnyTermination()
         return
     if command not in streaming:
         raise SystemExit(__doc__)

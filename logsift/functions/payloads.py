@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsift.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, PAYLOAD_TS_FORMAT
 
@@ -12,15 +13,25 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNum
 _JSON_SPACE = " \t\n\r"
 
 
-def json_object_shaped(text: Column) -> Column:
-    """True where text, without surrounding JSON white space, is braced like one object.
+def complete_object(text: Column, schema: T.StructType) -> Column:
+    """Read text that is exactly one JSON object, white space around it aside; anything else gives null.
 
-    The JSON reader stops after the first complete value, so trailing text
-    such as ``{"a":1} junk`` would otherwise still decode; this guard makes
-    such records count as malformed.
+    The JSON reader stops after the first complete value, so ``{"a":1}}`` alone
+    would still decode. The text is therefore read as the first element of an
+    array that has to end in a known last element.
     """
     core = F.btrim(text, F.lit(_JSON_SPACE))
-    return F.coalesce(core.startswith("{") & core.endswith("}"), F.lit(False))
+    braced = F.when(core.startswith("{") & core.endswith("}"), core)
+    listed = T.ArrayType(T.StructType([*schema.fields, T.StructField("_last", T.StringType())]))
+    parsed = F.from_json(F.concat(F.lit("["), braced, F.lit(',{"_last":"yes"}]')), listed, JSON_OPTIONS)
+
+    def only(rows: Column) -> Column:
+        first, last = F.get(rows, F.lit(0)), F.get(rows, F.lit(1))
+        whole = (F.size(rows) == 2) & (last["_last"] == "yes")
+        return F.when(whole, F.struct(*[first[name].alias(name) for name in schema.names]))
+
+    # Binding the array to a lambda variable keeps it from being parsed once per use.
+    return F.get(F.transform(F.array(parsed), only), F.lit(0))
 
 
 def decode_payload(text: Column) -> Column:
@@ -30,8 +41,7 @@ def decode_payload(text: Column) -> Column:
     non-null value its JSON text (7 gives "7"). A null or missing key gives
     null, and text that is not one complete JSON object gives nulls in all four.
     """
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
-    return F.when(json_object_shaped(text), parsed)
+    return complete_object(text, PAYLOAD_SCHEMA)
 
 
 def payload_columns(struct_col: Column) -> list[Column]:

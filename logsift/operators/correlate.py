@@ -122,3 +122,30 @@ def context_per_track(errors: DataFrame, context: DataFrame, key: str = "trackId
         context_n.alias("context"),
         (F.col("errors") * context_n).cast("bigint").alias("pairs"),
     )
+
+
+def context_before_after(errors: DataFrame, context: DataFrame, error_id: tuple[str, ...], track: str = "trackId", time: str = "event_time") -> DataFrame:
+    """Per error, its context counted by time: ``before`` (up to it), ``after`` and ``untimed``, and the span counted.
+
+    An error without context, or without a tracking id, has counts of zero.
+    """
+    own = errors.select(*error_id, track, F.col(time).alias("error_time"))
+    other = context.select(F.col(track).alias("_track"), F.col(time).alias("_time"), F.lit(True).alias("_match"))
+    pairs = own.join(other, F.col(track) == F.col("_track"), "left")
+    timed = F.when(F.col("error_time").isNotNull(), F.col("_time"))
+    return pairs.groupBy(*error_id, track, "error_time").agg(
+        F.count_if(F.col("_time") <= F.col("error_time")).alias("before"),
+        F.count_if(F.col("_time") > F.col("error_time")).alias("after"),
+        F.count_if(F.col("_match") & timed.isNull()).alias("untimed"),
+        F.min(timed).alias("first_context"),
+        F.max(timed).alias("last_context"),
+    )
+
+
+def error_storms(errors: DataFrame, context: DataFrame, more_than: int = 10, track: str = "trackId", time: str = "event_time") -> DataFrame:
+    """Tracks with more than ``more_than`` errors in one hour: ``errors``, ``context`` of any time, and their ``pairs``."""
+    hourly = errors.where(F.col(track).isNotNull() & F.col(time).isNotNull()).groupBy(F.date_trunc("hour", time).alias("window_start"), track)
+    storms = hourly.agg(F.count("*").alias("errors")).where(F.col("errors") > more_than)
+    sizes = context.groupBy(F.col(track).alias("_track")).agg(F.count("*").alias("_context"))
+    found = storms.join(sizes, F.col(track) == F.col("_track"), "left").withColumn("context", F.coalesce("_context", F.lit(0)))
+    return found.select("window_start", track, "errors", "context", (F.col("errors") * F.col("context")).alias("pairs"))

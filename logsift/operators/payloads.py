@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.payloads import (
-    JSON_OPTIONS,
-    json_object_shaped,
+    decode_payload,
     encode_payload,
     payload_event_time,
     tagged_payload,
 )
 from logsift.functions.text import record_text
-from logsift.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
+from logsift.schemas import PAYLOAD_FIELDS
 
 # How late a row may arrive, by event time, before stateful operators drop it.
 DEFAULT_LATENESS = "10 seconds"
@@ -26,14 +25,8 @@ def with_decoded(df: DataFrame, text: Column, keep: tuple[str, ...] = (), prefix
     it with a second copy of the parse in their condition.
     """
     fields = ",".join(f"`{prefix}{name}`:string" for name in PAYLOAD_FIELDS)
-    # The text and its shape test are plain columns first: expressions inside
-    # the generator are evaluated as written, without sharing repeated parts.
-    staged = df.select(*keep, text.alias("_json_text")).select(
-        *keep, "_json_text", json_object_shaped(F.col("_json_text")).alias("_json_shaped")
-    )
-    parsed = F.from_json(F.col("_json_text"), PAYLOAD_SCHEMA, JSON_OPTIONS)
-    payload = F.when(F.col("_json_shaped"), parsed).cast(f"struct<{fields}>")
-    return staged.select(*keep, F.inline(F.array(payload)))
+    payload = decode_payload(F.col("_json_text")).cast(f"struct<{fields}>")
+    return df.select(*keep, text.alias("_json_text")).select(*keep, F.inline(F.array(payload)))
 
 
 def decode_payloads(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.payloads import JSON_OPTIONS, json_object_shaped
+from logsift.functions.payloads import complete_object
 from logsift.functions.text import record_text
 from logsift.schemas import ERROR_LEVEL, JSON_LAYOUT_SCHEMA, ROUTE_CONTEXT, ROUTE_ERROR, ROUTE_REJECTED
 
@@ -38,11 +38,9 @@ def json_layout_fields(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     or null or the record is not one complete JSON object.
     """
     text = record_text(F.col("value"))
-    shaped = records.select(*keep, text.alias("raw")).select(
-        *keep,
-        "raw",
-        F.when(json_object_shaped(F.col("raw")), F.from_json("raw", JSON_LAYOUT_SCHEMA, JSON_OPTIONS)).alias("_j"),
-    )
+    # The generator keeps filters on the route above the JSON parse.
+    layout = F.array(F.struct(complete_object(F.col("raw"), JSON_LAYOUT_SCHEMA).alias("_j")))
+    shaped = records.select(*keep, text.alias("raw")).select(*keep, "raw", F.inline(layout))
     level = F.col("_j.level")
     has_level = level.isNotNull() & ~F.expr("is_variant_null(_j.level)")
     level_text = F.expr("try_variant_get(_j.level, '$', 'string')")

@@ -149,9 +149,10 @@ def repeated_values(records: DataFrame, value: str = "value", scope: tuple[str,
 
     Copies are counted per ``scope`` (the topic); the first copy is the one
     with the smallest partition and offset. A null value is never a copy.
+    Values are compared byte by byte, by their SHA-256.
     """
     first = F.min(F.struct(F.col("partition"), F.col("offset"))).alias("_first")
-    grouped = records.where(F.col(value).isNotNull()).groupBy(*scope, F.col(value)).agg(
+    grouped = records.where(F.col(value).isNotNull()).groupBy(*scope, F.sha2(F.col(value).cast("binary"), 256).alias("_digest")).agg(
         first, F.count(F.lit(1)).alias("copies")
     )
     return grouped.where(F.col("copies") > 1).select(

@@ -59,13 +59,13 @@ def route_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = parsing.route_logs(_lines(spark, tables_dir), keep=LINE_ID)
     folder = shared_folder(spark, "routed-files")
     routed.write.mode("errorifexists").partitionBy("route").parquet(folder)
-    return spark.read.parquet(folder).select(*LINE_ID, "route", "value")
+    return spark.read.schema(routed.schema).parquet(folder).select(*LINE_ID, "route", "value")
 
 
-def write_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive raw records as gzip text files of at most 1,000 records each; read them back."""
+def write_log_lines(spark: SparkSession, tables_dir: str, records_per_file: int = 1_000_000) -> DataFrame:
+    """Archive raw records as gzip text files of at most ``records_per_file`` records each; read them back."""
     raw = parsing.decode_value(table(spark, tables_dir, "log_topic"))
     lines = raw.where(F.col("value").isNotNull()).select(files.strip_final_break("value").alias("value"))
     folder = shared_folder(spark, "archive")
-    files.write_lines(lines, folder, compression="gzip", max_records_per_file=1000, mode="errorifexists")
+    files.write_lines(lines, folder, compression="gzip", max_records_per_file=records_per_file, mode="errorifexists")
     return files.read_lines(spark, folder)

@@ -6,15 +6,23 @@ from pyspark.sql import functions as F
 from logsift.operators import correlate, parsing, payloads, routing, synthetic
 from logsift.plans.tables import table
 from logsift.schemas import PAYLOAD_FIELDS
+from logsift.session import shared_folder, stored
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "generator_runs", spread=False)
+    return table(spark, tables_dir, "generator_runs")
 
 
 def generate_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlated synthetic messages for every generator run."""
+    """Correlated synthetic messages for every generator run.
+
+    The messages rendered as raw log lines, and a report of each run's level
+    counts and error share, are written beside each other in the shared folder.
+    """
     messages = synthetic.synthetic_logs(_runs(spark, tables_dir))
+    folder = shared_folder(spark, "generated-logs")
+    synthetic.render_generated(messages).write.parquet(f"{folder}/lines")
+    synthetic.generated_level_mix(messages).write.parquet(f"{folder}/report")
     return messages.select("run_id", "row_id", "level", "trackId", "body", "ts")
 
 
@@ -42,7 +50,8 @@ def render_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reduce_generated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generate, render as raw lines, split and join: the error context of every run."""
-    lines = synthetic.render_generated(synthetic.synthetic_logs(_runs(spark, tables_dir)))
+    # Written once: both branches read the lines instead of generating them again.
+    lines = stored(synthetic.render_generated(synthetic.synthetic_logs(_runs(spark, tables_dir))), "generated-lines")
 
     def decoded(df: DataFrame) -> DataFrame:
         entries = parsing.parse_logs(df, keep=("run_id",))

@@ -14,25 +14,33 @@ from logsift.session import shared_folder, use_utc
 from logsift.sources.files import read_numbered_lines
 from logsift.sources.topics import line_record_source, stream_topic_dump
 from logsift.streaming import jobs
-from logsift.streaming.runner import FolderSink, SnapshotSink, latest_snapshot, run_available
+from logsift.streaming.runner import FolderSink, SnapshotSink, latest_snapshot, run_available, run_every
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The topic dump as a stream, whether it is one file or a folder of part files.
+
+    A stream cannot take a single file as its path, but it can take a pattern
+    that fits only that file or folder.
+    """
     use_utc(spark)
-    return stream_topic_dump(spark, tables_dir, f"{name}.parquet")
+    return stream_topic_dump(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _run_to_folder(spark: SparkSession, df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     root = shared_folder(spark, purpose)
     run_available(df, FolderSink(f"{root}/out", partition_by=partition_by), f"{root}/checkpoint", name=None)
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.schema(df.schema).parquet(f"{root}/out")
 
 
-def _run_complete(spark: SparkSession, df: DataFrame, purpose: str, order_by: tuple[str, ...] = (), print_rows: int | None = 20) -> DataFrame:
+def _run_complete(spark: SparkSession, df: DataFrame, purpose: str, order_by: tuple[str, ...] = (), every: str | None = None) -> DataFrame:
     root = shared_folder(spark, purpose)
-    sink = SnapshotSink(f"{root}/tables", print_rows=print_rows, order_by=order_by)
-    run_available(df, sink, f"{root}/checkpoint", output_mode="complete")
-    table = latest_snapshot(spark, f"{root}/tables")
+    sink = SnapshotSink(f"{root}/tables", print_table=True, order_by=order_by)
+    if every:
+        run_every(df, sink, f"{root}/checkpoint", every, output_mode="complete")
+    else:
+        run_available(df, sink, f"{root}/checkpoint", output_mode="complete")
+    table = latest_snapshot(spark, f"{root}/tables", df.schema)
     return table.orderBy(*order_by) if order_by else table
 
 
@@ -74,10 +82,11 @@ def split_non_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw topic into error, non-error and quarantine folders in one pass.
 
-    Running totals per route are reported as the query's observed metrics.
+    The totals per route of all that the folders hold are printed at the end.
     """
     routed = jobs.route_raw(_stream(spark, tables_dir, "log_topic"))
     out = _run_to_folder(spark, routed, "split-raw", partition_by=("route",))
+    print(jobs.stats.route_totals(out).first().asDict())
     return out.select("partition", "offset", "route", "value")
 
 
@@ -101,9 +110,9 @@ def level_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windowed_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts per envelope level and one-second window, the complete ordered table each trigger."""
+    """Counts per envelope level and one-second window, the complete ordered table printed every five seconds."""
     timeline = jobs.windowed_level_timeline(_stream(spark, tables_dir, "log_topic"), "1 second")
-    return _run_complete(spark, timeline, "windowed-level-counts", order_by=("window_start", "level"))
+    return _run_complete(spark, timeline, "windowed-level-counts", order_by=("window_start", "level"), every="5 seconds")
 
 
 def stream_windowed_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,22 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from logsift.session import use_utc
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of ``tables_dir``, with the session on UTC.
 
-    A large table arrives in many file splits and is left as it is. A small
-    one (a single Parquet row group is one split) would otherwise be parsed
-    by one task; it is dealt round-robin over all cores first, which moves
-    little data precisely because the table is small.
+    Files that retention removes while a job reads a topic dump are passed over.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The Parquet table ``name`` of ``tables_dir``, with the session on UTC."""
     use_utc(spark)
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_input(df) if spread else df
+    return spark.read.option("ignoreMissingFiles", "true").parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

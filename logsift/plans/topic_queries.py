@@ -15,7 +15,7 @@ from logsift.functions.text import record_text
 from logsift.operators import correlate, parsing, payloads, routing, stats
 from logsift.plans.tables import table
 from logsift.schemas import PAYLOAD_FIELDS
-from logsift.session import shared_folder
+from logsift.session import shared_folder, stored
 
 POSITION = ("partition", "offset")
 
@@ -112,8 +112,11 @@ def hourly_route_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_json_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON-layout records routed by their top-level level, each forwarded whole."""
-    return routing.route_json_logs(table(spark, tables_dir, "json_log_topic"), keep=POSITION)
+    """JSON-layout records written whole to one folder per route, by their top-level level, in one pass."""
+    routed = routing.route_json_logs(table(spark, tables_dir, "json_log_topic"), keep=POSITION)
+    folder = shared_folder(spark, "json-routes")
+    routed.write.partitionBy("route").parquet(folder)
+    return spark.read.schema(routed.schema).parquet(folder).select(*POSITION, "route", "value")
 
 
 def relay_errors_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +146,7 @@ def payload_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undecodable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split-topic records whose payload gives no tracking id, which no join can match."""
+    """Split-topic records whose payload gives no tracking id, which no join can match, kept in a quarantine table."""
     keep = ("topic", "partition", "offset")
     parts = []
     for name in ("stdout_topic", "stderr_topic"):
@@ -151,7 +154,7 @@ def undecodable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         text = record_text(F.col("value"))
         decoded = records.select(*keep, text.alias("value"), decode_payload(text).getField("trackId").alias("_id"))
         parts.append(decoded.where(F.col("_id").isNull()).select(*keep, "value"))
-    return parts[0].unionByName(parts[1])
+    return stored(parts[0].unionByName(parts[1]), "undecodable-payloads")
 
 
 def build_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,5 +294,18 @@ def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-topic values delivered more than once: where the first copy sits and how many copies there are."""
-    records = parsing.decode_value(_raw(spark, tables_dir), keep=("topic", "partition", "offset"))
-    return stats.repeated_values(records)
+    return stats.repeated_values(_raw(spark, tables_dir))
+
+
+def context_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per error: how many context messages were logged up to it and after it, and how far they reach."""
+    errors = payloads.with_event_time(_payload_topic(spark, tables_dir, "stderr_topic", keep=POSITION))
+    context = payloads.with_event_time(_payload_topic(spark, tables_dir, "stdout_topic"))
+    return correlate.context_before_after(errors, context, POSITION)
+
+
+def error_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracking ids with more than ten errors in an hour, and the joined rows these errors yield."""
+    entries = _decoded_entries(parsing.parse_logs(table(spark, tables_dir, "retry_log_topic")))
+    errors = payloads.with_event_time(_payload_view(routing.error_entries(entries)))
+    return correlate.error_storms(errors, _payload_view(routing.non_error_entries(entries)))

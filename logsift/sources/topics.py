@@ -70,14 +70,13 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_dump(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet topic dumps in ``folder`` as a stream, each new file read once.
+    """Parquet topic dumps in ``folder``, which may be a pattern, as a stream, each new file read once.
 
-    ``file_glob`` selects the dump files (a stream cannot take a single file
-    as its path); ``max_files_per_trigger`` bounds each micro-batch.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -3,10 +3,11 @@
 Each function starts one query and returns it; a checkpoint folder per
 query keeps offsets and state, so a restart resumes where it stopped. All
 topics are read from their earliest retained offset, tolerating offsets that
-have aged out. Spark's Kafka connector must be on the classpath.
+have aged out, unless further keywords say otherwise: they go to
+:func:`logsift.sources.topics.read_topic`. Spark's Kafka connector must be on the classpath.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.sources.topics import read_topic
@@ -14,46 +15,46 @@ from logsift.streaming import jobs
 from logsift.streaming.runner import ConsoleSink, TopicSink, start
 
 
-def _topic(spark: SparkSession, brokers: str, topic: str) -> "object":
-    return read_topic(spark, brokers, topic, starting_offsets="earliest", fail_on_data_loss=False)
+def _topic(spark: SparkSession, brokers: str, topic: str, **reading) -> DataFrame:
+    return read_topic(spark, brokers, topic, **reading)
 
 
-def run_reducer(spark: SparkSession, brokers: str, stdout_topic: str, stderr_topic: str, reduced_topic: str, checkpoint_root: str) -> StreamingQuery:
+def run_reducer(spark: SparkSession, brokers: str, stdout_topic: str, stderr_topic: str, reduced_topic: str, checkpoint_root: str, **reading) -> StreamingQuery:
     """Join the non-error and error topics on tracking id; write each context message as JSON."""
-    joined = jobs.reduce_topics(_topic(spark, brokers, stdout_topic), _topic(spark, brokers, stderr_topic))
+    joined = jobs.reduce_topics(_topic(spark, brokers, stdout_topic, **reading), _topic(spark, brokers, stderr_topic, **reading))
     encoded = jobs.payloads.encode_payloads(joined)
     return start(encoded, TopicSink(brokers, reduced_topic), f"{checkpoint_root}/reducer", "reducer")
 
 
-def run_relay(spark: SparkSession, brokers: str, stderr_topic: str, reduced_topic: str, checkpoint_root: str) -> StreamingQuery:
+def run_relay(spark: SparkSession, brokers: str, stderr_topic: str, reduced_topic: str, checkpoint_root: str, **reading) -> StreamingQuery:
     """Copy every error record unchanged to the reduced topic."""
-    relayed = jobs.routing.relay_errors(_topic(spark, brokers, stderr_topic))
+    relayed = jobs.routing.relay_errors(_topic(spark, brokers, stderr_topic, **reading))
     return start(relayed, TopicSink(brokers, reduced_topic), f"{checkpoint_root}/relay", "relay")
 
 
-def run_reduced_topic(spark: SparkSession, brokers: str, stdout_topic: str, stderr_topic: str, reduced_topic: str, checkpoint_root: str) -> StreamingQuery:
+def run_reduced_topic(spark: SparkSession, brokers: str, stdout_topic: str, stderr_topic: str, reduced_topic: str, checkpoint_root: str, **reading) -> StreamingQuery:
     """Relay and reducer as one query writing to one reduced topic."""
-    both = jobs.reduced_topic(_topic(spark, brokers, stdout_topic), _topic(spark, brokers, stderr_topic))
+    both = jobs.reduced_topic(_topic(spark, brokers, stdout_topic, **reading), _topic(spark, brokers, stderr_topic, **reading))
     return start(both, TopicSink(brokers, reduced_topic), f"{checkpoint_root}/reduced-topic", "reduced-topic")
 
 
-def run_splitters(spark: SparkSession, brokers: str, raw_topic: str, stderr_topic: str, stdout_topic: str, checkpoint_root: str) -> tuple[StreamingQuery, StreamingQuery]:
+def run_splitters(spark: SparkSession, brokers: str, raw_topic: str, stderr_topic: str, stdout_topic: str, checkpoint_root: str, **reading) -> tuple[StreamingQuery, StreamingQuery]:
     """Forward messages of ERROR lines and of all other lines to their topics, one checkpoint each."""
-    errors = jobs.split_errors(_topic(spark, brokers, raw_topic))
-    others = jobs.split_non_errors(_topic(spark, brokers, raw_topic))
+    errors = jobs.split_errors(_topic(spark, brokers, raw_topic, **reading))
+    others = jobs.split_non_errors(_topic(spark, brokers, raw_topic, **reading))
     return (
         start(errors, TopicSink(brokers, stderr_topic), f"{checkpoint_root}/split-errors", "split-errors"),
         start(others, TopicSink(brokers, stdout_topic), f"{checkpoint_root}/split-non-errors", "split-non-errors"),
     )
 
 
-def run_statistics(spark: SparkSession, brokers: str, raw_topic: str, checkpoint_root: str, every: str = "5 seconds") -> StreamingQuery:
+def run_statistics(spark: SparkSession, brokers: str, raw_topic: str, checkpoint_root: str, every: str = "5 seconds", **reading) -> StreamingQuery:
     """Running counts per envelope level, the complete table printed on each trigger."""
-    counts = jobs.level_statistics(_topic(spark, brokers, raw_topic))
+    counts = jobs.level_statistics(_topic(spark, brokers, raw_topic, **reading))
     return start(counts, ConsoleSink(), f"{checkpoint_root}/statistics", "statistics", "complete", {"processingTime": every})
 
 
-def run_reduce_raw(spark: SparkSession, brokers: str, raw_topic: str, reduced_topic: str, checkpoint_root: str) -> StreamingQuery:
+def run_reduce_raw(spark: SparkSession, brokers: str, raw_topic: str, reduced_topic: str, checkpoint_root: str, **reading) -> StreamingQuery:
     """Raw lines straight to error context in one query, without the split topics."""
-    reduced = jobs.payloads.encode_payloads(jobs.reduce_raw(_topic(spark, brokers, raw_topic)))
+    reduced = jobs.payloads.encode_payloads(jobs.reduce_raw(_topic(spark, brokers, raw_topic, **reading)))
     return start(reduced, TopicSink(brokers, reduced_topic), f"{checkpoint_root}/reduce-raw", "reduce-raw")

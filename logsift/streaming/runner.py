@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,12 @@ class SnapshotSink:
     """Keep every emitted table of a complete-mode query under ``path/epoch=<id>``.
 
     Each trigger's table is written to its own folder, replacing a partial
-    write of the same epoch after a failure, and optionally printed.
+    write of the same epoch after a failure, and optionally printed, every row of it.
     Read the newest one with :func:`latest_snapshot`.
     """
 
     path: str
-    print_rows: int | None = None
+    print_table: bool = False
     order_by: tuple[str, ...] = ()
 
 
@@ -55,8 +56,11 @@ def _snapshot_writer(sink: SnapshotSink):
     def write(batch: DataFrame, epoch_id: int) -> None:
         table = batch.orderBy(*sink.order_by) if sink.order_by else batch
         table.write.mode("overwrite").parquet(f"{sink.path}/epoch={epoch_id}")
-        if sink.print_rows:
-            table.show(sink.print_rows, truncate=False)
+        if sink.print_table:
+            written = batch.sparkSession.read.schema(batch.schema).parquet(f"{sink.path}/epoch={epoch_id}")
+            print(*written.columns, sep="\t")
+            for row in (written.orderBy(*sink.order_by) if sink.order_by else written).toLocalIterator():
+                print(*row, sep="\t")
 
     return write
 
@@ -93,6 +97,8 @@ def start(
             .option("truncate", str(sink.truncate).lower())
         )
     elif isinstance(sink, SnapshotSink):
+        # An empty table to read back if no input ever arrives.
+        df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{sink.path}/epoch=-1")
         writer = df.writeStream.foreachBatch(_snapshot_writer(sink))
     else:
         raise TypeError(f"unknown sink: {sink!r}")
@@ -119,8 +125,17 @@ def run_available(
     return query
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest table a :class:`SnapshotSink` wrote under ``path``."""
-    epochs = spark.read.parquet(path).select(F.max("epoch").alias("e")).first()
-    latest = epochs["e"] if epochs else None
-    return spark.read.parquet(f"{path}/epoch={latest}")
+def run_every(df: DataFrame, sink, checkpoint: str, every: str, output_mode: str = "append") -> None:
+    """Run with a timed trigger until all that is available now has been processed, then stop."""
+    query = start(df, sink, checkpoint, output_mode=output_mode, trigger={"processingTime": every})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest table of ``schema`` that a :class:`SnapshotSink` wrote under ``path``; empty if there is none."""
+    tables = spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())])).parquet(path)
+    latest = tables.agg(F.max("epoch")).first()[0]
+    return tables.where(F.col("epoch") == F.lit(latest)).drop("epoch")

@@ -134,3 +134,21 @@ def test_salted_join_gives_the_same_rows(sides, buckets):
     plain = sorted(tuple(r) for r in correlate.error_context(errors, context).collect())
     salted = sorted(tuple(r) for r in correlate.error_context(errors, context, salt_buckets=buckets).collect())
     assert salted == plain
+
+
+def test_context_is_counted_before_and_after_each_error(spark):
+    at = "timestamp_seconds({})".format
+    errors = spark.sql(f"SELECT * FROM VALUES (1, 'a', {at(10)}), (2, 'a', null), (3, null, {at(10)}), (4, 'b', {at(10)}) t(id, trackId, event_time)")
+    context = spark.sql(f"SELECT * FROM VALUES ('a', {at(5)}), ('a', {at(10)}), ('a', {at(12)}), ('a', null), (null, {at(1)}) t(trackId, event_time)")
+    found = correlate.context_before_after(errors, context, ("id",)).selectExpr("id", "before", "after", "untimed", "unix_seconds(first_context)", "unix_seconds(last_context)")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1, 1, 5, 12), (2, 0, 0, 4, None, None), (3, 0, 0, 0, None, None), (4, 0, 0, 0, None, None)]
+
+
+def test_error_storms_need_more_than_the_limit_in_one_hour(spark):
+    errors = spark.sql(
+        "SELECT 'a' trackId, timestamp_seconds(id) event_time FROM range(3) UNION ALL SELECT 'b', timestamp_seconds(3600 * id) FROM range(3) "
+        "UNION ALL SELECT 'c', timestamp_seconds(id) FROM range(3) UNION ALL SELECT null, timestamp_seconds(id) FROM range(3)"
+    )
+    context = spark.sql("SELECT * FROM VALUES ('a'), ('a'), ('b') t(trackId)")
+    found = correlate.error_storms(errors, context, more_than=2).select("trackId", "errors", "context", "pairs").collect()
+    assert sorted(map(tuple, found)) == [("a", 3, 2, 6), ("c", 3, 0, 0)]

@@ -96,3 +96,13 @@ def test_json_layout_routing(spark):
         assert routed[rid] == (route, text), rid
         if route != "rejected":
             assert tracks[rid] == track, rid
+
+
+def test_only_one_complete_object_decodes(spark):
+    # Made-up damaged payloads: each holds an object with text after it.
+    texts = ['{"trackId":"A"}', ' {"trackId":"A"}\n', '{"trackId":"A"}}', '{"trackId":"A"} {"b":1}', '{"trackId":"A"},{"b":1}', '{"trackId":"A"}] {}', '{"trackId":"A"},{}] {}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, value string")
+    found = {r["id"]: r["trackId"] for r in payloads.decode_payloads(rows, keep=("id",)).collect()}
+    assert found == {0: "A", 1: "A", 2: None, 3: None, 4: None, 5: None, 6: None}
+    layout = rows.withColumn("value", F.replace("value", F.lit("trackId"), F.lit("level")))
+    assert {r["id"] for r in routing.route_json_logs(layout, keep=("id",)).where("route <> 'rejected'").collect()} == {0, 1}

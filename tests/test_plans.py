@@ -46,12 +46,6 @@ def test_raw_error_branch_is_prefiltered(spark, sf001):
     assert "Contains" in physical or "contains" in physical
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from logsift.plans.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10, numPartitions=1)
-    assert spread_small_input(small).rdd.getNumPartitions() == cores
-    large = spark.range(10, numPartitions=cores + 3)
-    assert spread_small_input(large).rdd.getNumPartitions() == cores + 3
-    assert sorted(r[0] for r in spread_small_input(small).collect()) == list(range(10))
+def test_nothing_is_shuffled_before_parsing(spark, sf001):
+    for job in (topic_queries.parse_log_lines, topic_queries.decode_payloads, file_queries.error_context_from_files):
+        assert "RoundRobinPartitioning" not in _plan(job(spark, sf001))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators import correlate, payloads
+from logsift.plans import stream_queries
 from logsift.schemas import TOPIC_RECORD_SCHEMA
 from logsift.sources.topics import stream_topic_dump
 from logsift.streaming import jobs
@@ -115,8 +116,9 @@ def test_complete_mode_snapshot_is_ordered_and_final(spark, tmp_path):
     stream = stream_topic_dump(spark, str(src), max_files_per_trigger=1)
     order = ("window_start", "level")
     sink = SnapshotSink(str(tmp_path / "tables"), order_by=order)
-    run_available(jobs.windowed_level_timeline(stream), sink, str(tmp_path / "cp"), output_mode="complete")
-    table = latest_snapshot(spark, str(tmp_path / "tables")).orderBy(*order)
+    timeline = jobs.windowed_level_timeline(stream)
+    run_available(timeline, sink, str(tmp_path / "cp"), output_mode="complete")
+    table = latest_snapshot(spark, str(tmp_path / "tables"), timeline.schema).orderBy(*order)
     got = [(r["window_start"].second, r["level"], r["count"]) for r in table.collect()]
     assert got == [(0, "INFO", 1), (0, "error", 1), (1, "DEBUG", 1), (1, "ERROR", 1), (2, "INFO", 2)]
 
@@ -134,3 +136,16 @@ def test_route_totals_are_observed_on_the_stream(spark, tmp_path):
     by_route = {r["route"]: r["n"] for r in spark.read.parquet(str(tmp_path / "out")).groupBy("route").agg(F.count("*").alias("n")).collect()}
     assert by_route == {"stderr": 1, "stdout": 1, "rejected": 2}
     assert spark.read.parquet(str(tmp_path / "out" / "route=rejected")).count() == 2
+
+
+def test_streams_read_a_folder_of_part_files_and_an_empty_table_like_one_file(spark, sf001, tmp_path):
+    names = ("log_topic", "stdout_topic", "stderr_topic")
+    for name in names:
+        topic = spark.read.parquet(f"{sf001}/{name}.parquet")
+        topic.repartition(4).write.parquet(str(tmp_path / "parts" / f"{name}.parquet"))
+        topic.limit(0).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
+    jobs_to_run = (stream_queries.split_errors, stream_queries.relay_errors, stream_queries.reduce_topics, stream_queries.level_statistics)
+    for job in jobs_to_run:
+        whole = sorted(map(str, job(spark, sf001).collect()))
+        assert whole and sorted(map(str, job(spark, str(tmp_path / "parts")).collect())) == whole
+        assert job(spark, str(tmp_path / "none")).count() == 0
