@@ -4,7 +4,8 @@
     python -m logsift reducer BROKERS STDOUT_TOPIC STDERR_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
     python -m logsift reduced-topic BROKERS STDOUT_TOPIC STDERR_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
     python -m logsift relay BROKERS STDERR_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
-    python -m logsift splitter BROKERS RAW_TOPIC STDERR_TOPIC STDOUT_TOPIC CHECKPOINT_DIR
+    python -m logsift splitter BROKERS RAW_TOPIC STDERR_TOPIC STDOUT_TOPIC QUARANTINE_TOPIC CHECKPOINT_DIR
+    python -m logsift load-files BROKERS LOG_FOLDER RAW_TOPIC CHECKPOINT_DIR
     python -m logsift statistics BROKERS RAW_TOPIC CHECKPOINT_DIR
     python -m logsift reduce-raw BROKERS RAW_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
 """
@@ -43,14 +44,11 @@ def main(argv: list[str]) -> None:
         "reducer": apps.run_reducer,
         "relay": apps.run_relay,
         "reduced-topic": apps.run_reduced_topic,
+        "splitter": apps.run_splitter,
+        "load-files": apps.run_file_loader,
         "statistics": apps.run_statistics,
         "reduce-raw": apps.run_reduce_raw,
     }
-    if command == "splitter":
-        apps.run_splitters(spark, *args)
-        # Ends with the first query that stops or fails, so that no failure goes unnoticed.
-        spark.streams.awaitAnyTermination()
-        return
     if command not in streaming:
         raise SystemExit(__doc__)
     streaming[command](spark, *args).awaitTermination()

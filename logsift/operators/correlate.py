@@ -130,16 +130,20 @@ def context_before_after(errors: DataFrame, context: DataFrame, error_id: tuple[
     An error without context, or without a tracking id, has counts of zero.
     """
     own = errors.select(*error_id, track, F.col(time).alias("error_time"))
-    other = context.select(F.col(track).alias("_track"), F.col(time).alias("_time"), F.lit(True).alias("_match"))
-    pairs = own.join(other, F.col(track) == F.col("_track"), "left")
+    other = context.select(F.col(track).alias("_track"), F.col(time).alias("_time"))
+    # An inner join, so that a hot id on either side can be split over tasks.
+    pairs = own.join(other, F.col(track) == F.col("_track"))
     timed = F.when(F.col("error_time").isNotNull(), F.col("_time"))
-    return pairs.groupBy(*error_id, track, "error_time").agg(
+    counts = pairs.groupBy(*[F.col(c).alias(f"_{c}") for c in error_id]).agg(
         F.count_if(F.col("_time") <= F.col("error_time")).alias("before"),
         F.count_if(F.col("_time") > F.col("error_time")).alias("after"),
-        F.count_if(F.col("_match") & timed.isNull()).alias("untimed"),
+        F.count_if(timed.isNull()).alias("untimed"),
         F.min(timed).alias("first_context"),
         F.max(timed).alias("last_context"),
     )
+    found = own.join(counts, [F.col(c) == F.col(f"_{c}") for c in error_id], "left")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("before", "after", "untimed")]
+    return found.select(*error_id, track, "error_time", *numbers, "first_context", "last_context")
 
 
 def error_storms(errors: DataFrame, context: DataFrame, more_than: int = 10, track: str = "trackId", time: str = "event_time") -> DataFrame:

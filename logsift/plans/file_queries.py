@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators import correlate, parsing, payloads, routing, stats
+from logsift.operators import correlate, parsing, payloads, routing, stats, stitching
 from logsift.plans.tables import table
 from logsift.schemas import PAYLOAD_FIELDS
 from logsift.session import shared_folder
@@ -69,3 +69,8 @@ def write_log_lines(spark: SparkSession, tables_dir: str, records_per_file: int
     folder = shared_folder(spark, "archive")
     files.write_lines(lines, folder, compression="gzip", max_records_per_file=records_per_file, mode="errorifexists")
     return files.read_lines(spark, folder)
+
+
+def stitch_stack_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the log files with the stack trace lines that follow them."""
+    return stitching.stitch_entries(_lines(spark, tables_dir))

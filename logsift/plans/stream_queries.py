@@ -3,18 +3,24 @@
 Each function reads its topics as streams (one new Parquet dump file is one
 arrival), runs the job until everything available is processed, writes to a
 folder sink standing in for the output topic, and returns what the sink
-holds. All state and offsets live in a checkpoint folder under the
-session's shared checkpoint directory.
+holds. Output, state and offsets live under ``out_root``: a job that is called
+again with the same folder resumes there and takes only what has arrived since.
+Without one, a new folder under the session's shared checkpoint directory is used.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.session import shared_folder, use_utc
+from logsift.operators import correlate, stats
+from logsift.plans.tables import table
+from logsift.schemas import ROUTE_CONTEXT, ROUTE_ERROR
+from logsift.session import shared_folder, stored, use_utc
 from logsift.sources.files import read_numbered_lines
-from logsift.sources.topics import line_record_source, stream_topic_dump
+from logsift.sources.topics import line_record_source, line_records, stream_topic_dump
 from logsift.streaming import jobs
-from logsift.streaming.runner import FolderSink, SnapshotSink, latest_snapshot, run_available, run_every
+from logsift.streaming.runner import FolderSink, RunningTotals, SnapshotSink, latest_snapshot, run_available, run_every
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,106 +33,135 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_topic_dump(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _run_to_folder(spark: SparkSession, df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    root = shared_folder(spark, purpose)
+def _run_to_folder(spark: SparkSession, df: DataFrame, purpose: str, out_root: str | None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    root = out_root or shared_folder(spark, purpose)
     run_available(df, FolderSink(f"{root}/out", partition_by=partition_by), f"{root}/checkpoint", name=None)
     return spark.read.schema(df.schema).parquet(f"{root}/out")
 
 
-def _run_complete(spark: SparkSession, df: DataFrame, purpose: str, order_by: tuple[str, ...] = (), every: str | None = None) -> DataFrame:
-    root = shared_folder(spark, purpose)
+def _run_complete(spark: SparkSession, df: DataFrame, purpose: str, out_root: str | None, order_by: tuple[str, ...] = (), every: str | None = None) -> DataFrame:
+    root = out_root or shared_folder(spark, purpose)
     sink = SnapshotSink(f"{root}/tables", print_table=True, order_by=order_by)
     if every:
         run_every(df, sink, f"{root}/checkpoint", every, output_mode="complete")
     else:
         run_available(df, sink, f"{root}/checkpoint", output_mode="complete")
-    table = latest_snapshot(spark, f"{root}/tables", df.schema)
-    return table.orderBy(*order_by) if order_by else table
+    latest = latest_snapshot(spark, f"{root}/tables", df.schema)
+    return latest.orderBy(*order_by) if order_by else latest
 
 
 def _decode_reduced(values: DataFrame) -> DataFrame:
     return jobs.payloads.with_decoded(values, F.col("value"))
 
 
-def reduce_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reduce_topics(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream both payload topics, join on tracking id, write JSON to the reduced topic; read it back."""
     context = _stream(spark, tables_dir, "stdout_topic")
     errors = _stream(spark, tables_dir, "stderr_topic")
     encoded = jobs.payloads.encode_payloads(jobs.reduce_topics(context, errors))
-    return _decode_reduced(_run_to_folder(spark, encoded, "reduce-topics"))
+    return _decode_reduced(_run_to_folder(spark, encoded, "reduce-topics", out_root))
 
 
-def reduced_topic_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reduced_topic_contents(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Relay and reducer writing to one reduced topic from a single query."""
     context = _stream(spark, tables_dir, "stdout_topic")
     errors = _stream(spark, tables_dir, "stderr_topic")
-    return _run_to_folder(spark, jobs.reduced_topic(context, errors), "reduced-topic")
+    return _run_to_folder(spark, jobs.reduced_topic(context, errors), "reduced-topic", out_root)
 
 
-def relay_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relay_errors(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the error topic and copy each record unchanged to the reduced topic."""
     relayed = jobs.routing.relay_errors(_stream(spark, tables_dir, "stderr_topic"), keep=jobs.POSITION)
-    return _run_to_folder(spark, relayed, "relay-errors")
+    return _run_to_folder(spark, relayed, "relay-errors", out_root)
 
 
-def split_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_errors(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the raw topic and forward the messages of ERROR lines to the error topic."""
-    return _run_to_folder(spark, jobs.split_errors(_stream(spark, tables_dir, "log_topic")), "split-errors")
+    return _run_to_folder(spark, jobs.split_errors(_stream(spark, tables_dir, "log_topic")), "split-errors", out_root)
 
 
-def split_non_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_non_errors(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the raw topic and forward the messages of all other lines to the non-error topic."""
-    return _run_to_folder(spark, jobs.split_non_errors(_stream(spark, tables_dir, "log_topic")), "split-non-errors")
+    return _run_to_folder(spark, jobs.split_non_errors(_stream(spark, tables_dir, "log_topic")), "split-non-errors", out_root)
 
 
-def split_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the raw topic into error, non-error and quarantine folders in one pass.
+def split_topic(spark: SparkSession, raw_records: DataFrame, out_root: str) -> DataFrame:
+    """One run of the splitter: records that have arrived since the last go to a folder per route, in one pass.
 
-    The totals per route of all that the folders hold are printed at the end.
+    Rejected lines go to the route ``rejected``, their quarantine. After every micro-batch
+    the totals per route are printed, those of earlier runs included. Returns all
+    that the folders hold.
     """
-    routed = jobs.route_raw(_stream(spark, tables_dir, "log_topic"))
-    out = _run_to_folder(spark, routed, "split-raw", partition_by=("route",))
-    print(jobs.stats.route_totals(out).first().asDict())
+    routed = jobs.route_raw(raw_records)
+    folder = f"{out_root}/out"
+    # An empty table to read back before anything has arrived.
+    spark.createDataFrame([], routed.schema).write.mode("ignore").parquet(folder)
+    held = stats.route_totals(spark.read.schema(routed.schema).parquet(folder)).first().asDict()
+    totals = RunningTotals(f"split-{uuid.uuid4().hex}", "route_totals", held)
+    spark.streams.addListener(totals)
+    try:
+        run_available(routed, FolderSink(folder, partition_by=("route",)), f"{out_root}/checkpoint", totals.name)
+        totals.finished.wait(60)
+    finally:
+        spark.streams.removeListener(totals)
+    return spark.read.schema(routed.schema).parquet(folder)
+
+
+def split_raw_topic(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Split the raw topic into error, non-error and quarantine folders, reporting running totals per route."""
+    out = split_topic(spark, _stream(spark, tables_dir, "log_topic"), out_root or shared_folder(spark, "split-raw"))
     return out.select("partition", "offset", "route", "value")
 
 
-def stream_route_to_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_split_and_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain: load log files into the raw topic, split it once, fill the reduced topic with errors and context."""
+    root = shared_folder(spark, "load-split-reduce")
+    loaded = f"{root}/raw-topic"
+    line_records(table(spark, tables_dir, "log_files"), topic="logs").write.parquet(loaded)
+    raw = _stream(spark, tables_dir, "log_topic").unionByName(stream_topic_dump(spark, loaded))
+    routed = split_topic(spark, raw, f"{root}/split")
+    errors, others = (routed.where(F.col("route") == route) for route in (ROUTE_ERROR, ROUTE_CONTEXT))
+    context = correlate.error_context(jobs.decoded_topic(errors), jobs.decoded_topic(others))
+    return stored(correlate.errors_with_context(errors, jobs.payloads.encode_payloads(context)), "reduced-topic")
+
+
+def stream_route_to_folders(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the raw topic into one folder with a subfolder per route; read the folder back."""
     routed = jobs.parsing.route_logs(_stream(spark, tables_dir, "log_topic"), keep=jobs.POSITION)
-    out = _run_to_folder(spark, routed, "route-folders", partition_by=("route",))
+    out = _run_to_folder(spark, routed, "route-folders", out_root, partition_by=("route",))
     return out.select("partition", "offset", "route", "value")
 
 
-def stream_reduce_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_reduce_raw_logs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """One streaming query from raw lines to error context, written as JSON and read back."""
     reduced = jobs.payloads.encode_payloads(jobs.reduce_raw(_stream(spark, tables_dir, "log_topic")))
-    return _decode_reduced(_run_to_folder(spark, reduced, "reduce-raw"))
+    return _decode_reduced(_run_to_folder(spark, reduced, "reduce-raw", out_root))
 
 
-def level_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def level_statistics(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Running counts per envelope level, the complete table emitted and printed each trigger."""
     counts = jobs.level_statistics(_stream(spark, tables_dir, "log_topic"))
-    return _run_complete(spark, counts, "level-statistics", order_by=("level",))
+    return _run_complete(spark, counts, "level-statistics", out_root, order_by=("level",))
 
 
-def stream_windowed_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_windowed_level_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Counts per envelope level and one-second window, the complete ordered table printed every five seconds."""
     timeline = jobs.windowed_level_timeline(_stream(spark, tables_dir, "log_topic"), "1 second")
-    return _run_complete(spark, timeline, "windowed-level-counts", order_by=("window_start", "level"), every="5 seconds")
+    return _run_complete(spark, timeline, "windowed-level-counts", out_root, order_by=("window_start", "level"), every="5 seconds")
 
 
-def stream_windowed_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_windowed_event_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Counts per payload level in one-hour event-time windows, emitted as the watermark closes them."""
     counts = jobs.windowed_event_counts(_stream(spark, tables_dir, "log_topic"), "1 hour", "10 seconds")
-    return _run_to_folder(spark, counts, "windowed-event-counts")
+    return _run_to_folder(spark, counts, "windowed-event-counts", out_root)
 
 
-def stream_error_context_within(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_error_context_within(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Error context within six hours, both streams watermarked so join state is evicted."""
     context = _stream(spark, tables_dir, "stdout_topic")
     errors = _stream(spark, tables_dir, "stderr_topic")
     joined = jobs.error_context_within(context, errors, "6 hours", "0 seconds", "10 seconds")
-    return _run_to_folder(spark, joined, "error-context-within")
+    return _run_to_folder(spark, joined, "error-context-within", out_root)
 
 
 def resume_reducer(spark: SparkSession, context_folder: str, error_folder: str, out_root: str) -> DataFrame:

@@ -6,13 +6,15 @@ JSON payload; the split topics (``stdout_topic`` for ordinary messages,
 records in a JSON log layout.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.lines import render_line
 from logsift.functions.payloads import decode_payload
 from logsift.functions.text import record_text
-from logsift.operators import correlate, parsing, payloads, routing, stats
+from logsift.operators import correlate, parsing, payloads, routing, stats, tracks
 from logsift.plans.tables import table
 from logsift.schemas import PAYLOAD_FIELDS
 from logsift.session import shared_folder, stored
@@ -309,3 +311,74 @@ def error_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = _decoded_entries(parsing.parse_logs(table(spark, tables_dir, "retry_log_topic")))
     errors = payloads.with_event_time(_payload_view(routing.error_entries(entries)))
     return correlate.error_storms(errors, _payload_view(routing.non_error_entries(entries)))
+
+
+# Whole tracks ------------------------------------------------------------------------
+
+
+def _track_entries(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines as ``level, location`` of the envelope and ``trackId, body, event_time`` of the payload."""
+    kept = (*keep, "level", "location")
+    decoded = payloads.with_decoded(parsing.parse_logs(records, keep=keep), F.col("msg"), keep=kept, prefix="payload_")
+    timed = payloads.with_event_time(decoded, ts="payload_ts")
+    return timed.select(*kept, F.col("payload_trackId").alias("trackId"), F.col("payload_body").alias("body"), "event_time")
+
+
+def error_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The story of each failure: all messages of every track with an error, each once, in the order logged."""
+    records = _raw(spark, tables_dir).withColumn("digest", F.sha2("value", 256))
+    return tracks.error_timelines(_track_entries(records, keep=("digest", "timestamp", *POSITION)))
+
+
+def error_prone_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log statements by how much more often than others they occur on failing tracks."""
+    return tracks.error_prone_locations(_track_entries(_raw(spark, tables_dir)))
+
+
+def reduction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: how much of the raw log volume the reduction keeps, and how many records it writes."""
+    sized = _raw(spark, tables_dir).select("value", F.to_date("timestamp").alias("day"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes"))
+    lines = parsing.classify_lines(sized, keep=("day", "bytes"))
+    message = F.when(F.col("_accepted"), F.col("msg"))
+    level = F.when(F.col("_accepted"), F.col("level")).alias("level")
+    decoded = payloads.with_decoded(lines.select("day", "bytes", level, message.alias("msg")), F.col("msg"), keep=("day", "bytes", "level"), prefix="payload_")
+    return tracks.reduction_report(decoded.withColumnRenamed("payload_trackId", "trackId"))
+
+
+def _daily_lines(records: DataFrame) -> DataFrame:
+    """Every record by arrival day: parsed and decoded, or, if it does not parse, as ``rejected`` text."""
+    keep = ("day", *POSITION)
+    fields = ("accepted", "level", "thread", "location", "rejected")
+    lines = parsing.classify_lines(records.withColumn("day", F.to_date("timestamp")), keep=keep)
+    accepted = F.col("_accepted")
+    shaped = lines.select(
+        *keep, accepted.alias("accepted"), *[F.when(accepted, F.col(c)).alias(c) for c in ("level", "thread", "location", "msg")],
+        F.when(~accepted, F.col("raw")).alias("rejected"),
+    )
+    decoded = payloads.with_decoded(shaped, F.col("msg"), keep=(*keep, *fields), prefix="payload_")
+    return payloads.with_event_time(decoded, ts="payload_ts").select(
+        *keep, "event_time", "level", "thread", "location", "payload_level",
+        F.col("payload_trackId").alias("trackId"), F.col("payload_body").alias("body"), "rejected", "accepted",
+    )
+
+
+def load_days(records: DataFrame, folder: str, days: tuple[str, ...] = ()) -> None:
+    """Load records into the table of daily log lines in ``folder``: all, or only those that arrived on ``days``.
+
+    The table lies under ``accepted=true``, its quarantine under ``accepted=false``, each with
+    a folder per day. A day that is loaded again replaces what both held of it; other days stay.
+    """
+    lines = _daily_lines(records)
+    if days:
+        lines = lines.where(F.col("day").isin([dt.date.fromisoformat(day) for day in days]))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("accepted", "day").parquet(folder)
+
+
+def daily_log_table(spark: SparkSession, tables_dir: str, reload: tuple[str, ...] = ("2026-03-04", "2026-03-05")) -> DataFrame:
+    """Fill a table of parsed log lines by arrival day, load the days ``reload`` again, and read the table."""
+    records = _raw(spark, tables_dir)
+    folder = shared_folder(spark, "daily-logs")
+    load_days(records, folder)
+    load_days(records, folder, reload)
+    lines = spark.read.schema(_daily_lines(records).schema).parquet(folder)
+    return lines.where("accepted").select("day", *POSITION, "event_time", "level", "thread", "location", "payload_level", "trackId", "body")

@@ -7,7 +7,6 @@ record's position, so column pruning keeps the scan narrow.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logsift.schemas import TOPIC_RECORD_SCHEMA
 
@@ -43,25 +42,13 @@ def read_topic(
     return reader.load()
 
 
-def write_topic(df: DataFrame, brokers: str, topic: str, checkpoint: str | None = None) -> DataStreamWriter | None:
-    """Append keyless ``value`` records to a Kafka topic.
+def write_topic(df: DataFrame, brokers: str, topic: str) -> None:
+    """Append the ``value`` column of a batch table to a Kafka topic, as keyless records.
 
-    For a streaming ``df`` this returns the configured writer (start it with
-    :func:`logsift.streaming.runner.start`); a batch ``df`` is written at once.
-    Spark's Kafka sink is at-least-once: a retried batch can repeat records.
+    Streams write through :class:`logsift.streaming.runner.TopicSink`.
     """
     values = df.select(F.col("value").cast("string").alias("value"))
-    if df.isStreaming:
-        writer = (
-            values.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers)
-            .option("topic", topic)
-        )
-        if checkpoint:
-            writer = writer.option("checkpointLocation", checkpoint)
-        return writer
     values.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
-    return None
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:

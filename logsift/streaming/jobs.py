@@ -72,15 +72,22 @@ def split_non_errors(raw_records: DataFrame) -> DataFrame:
 
 
 def route_raw(raw_records: DataFrame) -> DataFrame:
-    """Every raw record with its route, with running totals per route as observed metrics.
+    """Every raw record with its route, with totals per route as observed metrics.
 
-    The totals (``total, stderr, stdout, rejected``) appear in each
-    progress report under ``observedMetrics["route_totals"]``.
+    The totals of a micro-batch (``total, stderr, stdout, rejected``) appear in its
+    progress report under ``observedMetrics["route_totals"]``; see
+    :class:`logsift.streaming.runner.RunningTotals`.
     """
     routed = parsing.route_logs(raw_records, keep=POSITION)
     return routed.observe("route_totals", *stats.route_count_columns("route"))
 
 
+def routes_to_topics(routed: DataFrame, topics: dict[str, str]) -> DataFrame:
+    """Routed records as ``value`` and the ``topic`` that ``topics`` names for their route."""
+    names = F.create_map(*[F.lit(text) for pair in topics.items() for text in pair])
+    return routed.select("value", names[F.col("route")].alias("topic"))
+
+
 def level_statistics(raw_records: DataFrame) -> DataFrame:
     """Running count of accepted lines per envelope level; run in complete mode."""
     return stats.level_counts(parsing.parse_logs(raw_records))

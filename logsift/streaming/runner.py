@@ -6,19 +6,23 @@ is lost and, with the folder sinks, nothing is repeated.
 """
 
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import LongType, StructField, StructType
 
 
 @dataclass(frozen=True)
 class TopicSink:
-    """A Kafka topic; each row's ``value`` becomes a keyless record (at-least-once)."""
+    """A Kafka topic; each row's ``value`` becomes a keyless record (at-least-once).
+
+    Without a ``topic``, each row goes to the one that its own ``topic`` column names.
+    """
 
     brokers: str
-    topic: str
+    topic: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,36 @@ class SnapshotSink:
     order_by: tuple[str, ...] = ()
 
 
+class RunningTotals(StreamingQueryListener):
+    """Adds up what the query ``name`` observes as ``metric`` over its micro-batches, and prints the totals after each.
+
+    ``so_far`` holds the totals of earlier runs. ``finished`` is set once the query
+    has ended and all its reports have been counted.
+    """
+
+    def __init__(self, name: str, metric: str, so_far: dict[str, int] | None = None):
+        self.name, self.metric, self.totals = name, metric, dict(so_far or {})
+        self.finished = Event()
+        self._run = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        observed = event.progress.observedMetrics.get(self.metric) if event.progress.name == self.name else None
+        if observed and event.progress.numInputRows:
+            self.totals = {key: self.totals.get(key, 0) + n for key, n in observed.asDict().items()}
+            print(self.totals, flush=True)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run:
+            self.finished.set()
+
+
 def _snapshot_writer(sink: SnapshotSink):
     def write(batch: DataFrame, epoch_id: int) -> None:
         table = batch.orderBy(*sink.order_by) if sink.order_by else batch
@@ -80,12 +114,10 @@ def start(
     by default a new micro-batch starts as soon as the last one ends.
     """
     if isinstance(sink, TopicSink):
-        out = df.select(F.col("value").cast("string").alias("value"))
-        writer = (
-            out.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", sink.brokers)
-            .option("topic", sink.topic)
-        )
+        out = df.select(F.col("value").cast("string").alias("value"), *([] if sink.topic else ["topic"]))
+        writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", sink.brokers)
+        if sink.topic:
+            writer = writer.option("topic", sink.topic)
     elif isinstance(sink, FolderSink):
         writer = df.writeStream.format(sink.format).option("path", sink.path)
         if sink.partition_by:

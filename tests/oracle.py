@@ -14,6 +14,7 @@ TABLES = (
     "stderr_topic",
     "json_log_topic",
     "log_files",
+    "retry_log_topic",
     "tagged_messages",
     "generator_runs",
 )

@@ -1,5 +1,6 @@
 """Streaming jobs over files: restarts from a checkpoint, late data and stream-equals-batch."""
 
+import ast
 import datetime as dt
 import json
 
@@ -149,3 +150,36 @@ def test_streams_read_a_folder_of_part_files_and_an_empty_table_like_one_file(sp
         whole = sorted(map(str, job(spark, sf001).collect()))
         assert whole and sorted(map(str, job(spark, str(tmp_path / "parts")).collect())) == whole
         assert job(spark, str(tmp_path / "none")).count() == 0
+
+
+LINES = ["[05/Mar/2024:10:00:00 +0000] ERROR [m] A.java:1 - x", "junk", "[x] INFO  [m] A.java:1 - y"]
+
+
+def _arrive(spark, folder, part, lines):
+    rows = [(None, bytearray(v.encode()), "raw", part, i, T0, 0) for i, v in enumerate(lines)]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def test_split_totals_keep_growing_over_batches_and_restarts(spark, tmp_path, capsys):
+    raw = str(tmp_path / "raw")
+    for part in range(3):
+        _arrive(spark, raw, part, LINES)
+    stream_queries.split_topic(spark, stream_topic_dump(spark, raw, max_files_per_trigger=1), str(tmp_path / "job"))
+    _arrive(spark, raw, 3, LINES[:1])
+    out = stream_queries.split_topic(spark, stream_topic_dump(spark, raw), str(tmp_path / "job"))
+    printed = [ast.literal_eval(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert [(t["total"], t["stderr"], t["stdout"], t["rejected"]) for t in printed] == [(3, 1, 1, 1), (6, 2, 2, 2), (9, 3, 3, 3), (10, 4, 3, 3)]
+    assert out.count() == 10
+
+
+def test_jobs_over_dumps_resume_in_their_folder(spark, tmp_path):
+    tables = tmp_path / "tables"
+    track = '{"trackId":"t"}'
+    lines = [f"[05/Mar/2024:10:00:00 +0000] {level} [m] A.java:1 - {track}" for level in ("INFO", "ERROR", "WARN")]
+    expected = {stream_queries.level_statistics: (2, 3), stream_queries.stream_reduce_raw_logs: (1, 2), stream_queries.stream_route_to_folders: (2, 3)}
+    _arrive(spark, tables / "log_topic.parquet", 0, lines[:2])
+    for job, (first, _) in expected.items():
+        assert job(spark, str(tables), str(tmp_path / job.__name__)).count() == first
+    _arrive(spark, tables / "log_topic.parquet", 1, lines[2:])
+    for job, (_, second) in expected.items():
+        assert job(spark, str(tables), str(tmp_path / job.__name__)).count() == second
