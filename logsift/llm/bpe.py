@@ -93,7 +93,7 @@ class Encoder:
         self.tokens = dict(zip(ranks, tokens))
         self.whole = PerfectHash(tokens, ranks).find
         self.merges = dict(zip(tokens, ranks)).get
-        self.single = [self.merges(bytes([b])) for b in range(256)]
+        self.pairs = {tuple(token): rank for token, rank in zip(tokens, ranks) if len(token) == 2}.get
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.odd_space = re.compile(r" (?=\s|\Z)").search
         self.ids_of = _Remembered(self._ids).__getitem__
@@ -107,10 +107,9 @@ class Encoder:
 
     def _merge(self, data: bytes) -> list[int]:
         size, rank_of = len(data), self.merges
-        ids = [self.single[b] for b in data]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         # The rank of the pair that starts at each part; the heap may hold older ones.
-        pair = [rank_of(data[i : i + 2]) for i in range(size - 1)] + [None]
+        pair = [*map(self.pairs, zip(data, data[1:])), None]
         heap = [rank * size + i for i, rank in enumerate(pair) if rank is not None]
         heapify(heap)
         while heap:
@@ -119,7 +118,7 @@ class Encoder:
                 continue
             middle = after[start]
             end = after[start] = after[middle]
-            ids[start], ids[middle], pair[middle], pair[start] = rank, None, None, None
+            pair[middle] = pair[start] = None
             if end < size:
                 before[end] = start
                 if (joined := rank_of(data[start : after[end]])) is not None:
@@ -130,7 +129,11 @@ class Encoder:
                 pair[left] = joined = rank_of(data[left:end])
                 if joined is not None:
                     heappush(heap, joined * size + left)
-        return [i for i in ids if i is not None]
+        ids, start = [], 0
+        while start < size:
+            ids.append(rank_of(data[start : after[start]]))
+            start = after[start]
+        return ids
 
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.ids_of, self.split(text)))
