@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.session import checkpointed
+from logsift.session import checkpointed, stored
 
 
 def merge_rows(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -22,7 +22,8 @@ def merge_rows(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _towards_smallest_neighbour(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node among it and all its neighbours."""
     ends = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).union(edges.select("high", "low"))
-    smallest = ends.groupBy("node").agg(F.min("other").alias("least"))
+    # Written first, so that the join can spread the many edges of one hub over tasks.
+    smallest = stored(ends.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     return edges.join(smallest, F.col("low") == F.col("node")).select("high", F.least("low", "least").alias("low"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected_components, merge_rows
-from logsift.session import checkpointed
+from logsift.session import checkpointed, stored
 
 HASH_SEED = 42
 # Widths of the five bit blocks of a fingerprint. Two fingerprints that differ
@@ -141,7 +141,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows:
         for number, (i, j) in enumerate(combinations(range(len(BLOCK_BITS)), 2))
     ]
     rows = prints.select("id", "fingerprint", F.explode(F.array(*keys)).alias("key"))
-    sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    # Written first, so that the join can spread the rows of a frequent block value over tasks.
+    sizes = stored(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "block-sizes")
     rows = rows.join(sizes, "key").withColumn("parts", F.ceil(F.col("size") / block_rows).cast("int"))
     own = F.pmod(F.xxhash64("fingerprint", F.lit("part")), F.col("parts")).cast("int")
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
