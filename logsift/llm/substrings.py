@@ -176,7 +176,8 @@ def drop_repeated_passages(
     )
     filed = stored(filed, "passage-minimisers")
     census = filed.groupBy("minimiser").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("rows"))
-    shared = census.where("least < most").select("minimiser", (F.col("rows") > bucket_rows).alias("crowded"))
+    # Tables of one row a key are written before a join, which can then spread a frequent key's rows over tasks.
+    shared = stored(census.where("least < most").select("minimiser", (F.col("rows") > bucket_rows).alias("crowded")), "shared-minimisers")
     spans = filed.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("minimiser", "crowded", "start", "count")).alias("spans"))
     packed = (
         texts.join(spans, "doc_id")
@@ -188,7 +189,7 @@ def drop_repeated_passages(
     found = stored(buckets.mapInArrow(lambda b: _settle(b, window_words), "doc_id long, start int, count int, digest binary"), "passage-repeats")
 
     crowd = found.where("digest is not null")
-    owners = crowd.groupBy("digest").agg(F.min("doc_id").alias("owner"))
+    owners = stored(crowd.groupBy("digest").agg(F.min("doc_id").alias("owner")), "passage-owners")
     later = crowd.join(owners, "digest").where("doc_id > owner").select("doc_id", "start", "count")
     repeats = found.where("digest is null").select("doc_id", "start", "count").union(later)
     covered = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
