@@ -13,6 +13,7 @@ from logsift.llm.components import connected_components, merge_rows
 from logsift.session import stored
 
 _GROUP = ("label", "size", "cell", "part", "other")
+_LEAST_TRIALS = 20_000
 
 
 def unit_vector(values: np.ndarray | None) -> np.ndarray | None:
@@ -42,15 +43,43 @@ def fit_codebook(rows: np.ndarray, codewords: int, rounds: int = 10) -> np.ndarr
     return np.unique(centres, axis=0)
 
 
+def _squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    squares = (rows**2).sum(axis=1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(axis=1)
+    return np.maximum(squares, 0.0)
+
+
 def border_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distance of each row to the region of each centre, as far as the border with its own region tells."""
-    squares = ((rows[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    squares = _squared_distances(rows, centres)
     own = squares.argmin(axis=1)
-    gaps = np.sqrt(((centres[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))[own]
+    gaps = np.sqrt(_squared_distances(centres, centres))[own]
     over = squares - squares.min(axis=1, keepdims=True)
     return np.where(gaps > 0, over / np.where(gaps > 0, 2 * gaps, 1), 0.0) ** 2
 
 
+def reach_for_recall(rows: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], least_cosine: float, target_recall: float) -> float:
+    """How far, squared, a search must go from cell to cell to find this share of the farthest neighbours.
+
+    The unit vectors ``rows`` get made-up neighbours at ``least_cosine``, in random
+    directions; few rows get several each. Nearer neighbours lie in nearer cells. A ``target_recall`` of
+    one gives the distance beyond which no neighbour can be.
+    """
+    if target_recall >= 1:
+        # A little more than the distance of unit vectors at this cosine makes up for rounding.
+        return 2 - 2 * least_cosine + 1e-9
+    rows = np.repeat(rows, -(-_LEAST_TRIALS // len(rows)), axis=0)
+    aside = np.random.default_rng(0).standard_normal(rows.shape)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    neighbours = least_cosine * rows + np.sqrt(max(0.0, 1 - least_cosine**2)) * aside
+    crossed = np.zeros(len(rows))
+    half = codebooks[0].shape[1]
+    for own, other, book in zip(np.split(rows, [half], axis=1), np.split(neighbours, [half], axis=1), codebooks):
+        cells = border_distances(other, book).argmin(axis=1)
+        crossed += border_distances(own, book)[np.arange(len(rows)), cells]
+    return float(np.quantile(crossed, target_recall, method="higher"))
+
+
 def nearest_cells(first: np.ndarray, second: np.ndarray, reach: float) -> Iterator[tuple[int, int]]:
     """Cells of the product grid in order of distance, the sum of one part from each half, up to ``reach``."""
     rows, columns = first.argsort(kind="stable"), second.argsort(kind="stable")
@@ -124,6 +153,7 @@ def near_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     least_cosine: float = 0.98,
+    target_recall: float = 0.9999,
     codewords: int | None = None,
     sample_rows: int = 20_000,
     block_rows: int = 2048,
@@ -138,9 +168,10 @@ def near_vectors(
 
     Each half of the vectors has a codebook, fitted on about ``sample_rows`` vectors;
     a vector lives in the cell of its nearest codewords. It visits cells from the
-    nearest outwards until none left can hold a vector within the radius, so all
-    links are found whatever the codebooks. Copies are compared once, and a cell
-    of more than ``block_rows`` vectors is compared in blocks.
+    nearest outwards, as far as :func:`reach_for_recall` says that ``target_recall`` of
+    the links need; with a ``target_recall`` of one it finds every link, at the price
+    of many more visits. Copies are compared once, and a cell of more than
+    ``block_rows`` vectors is compared in blocks.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col))
     rows = stored(rows.mapInArrow(_prepared, "vec_id long, label long, size int, digest binary, vector binary"), "unit-vectors")
@@ -153,13 +184,13 @@ def near_vectors(
         training = _padded(sample.column("vector").to_pylist() or [np.ones(width).tobytes()], width)
         codes = min(codewords or max(4, min(256, round((count / 1000) ** 0.5))), len(training))
         codebooks = tuple(fit_codebook(part, codes) for part in np.split(training, [width // 2], axis=1))
-        # Unit vectors at this cosine are this far apart, squared; a little more makes up for rounding.
-        reach = 2 - 2 * least_cosine + 1e-9
+        reach = reach_for_recall(training, codebooks, least_cosine, target_recall)
         filed = stored(
             classes.mapInArrow(lambda b: _filed(b, codebooks, reach), "label long, size int, digest binary, id long, copies long, vector binary, cells array<int>"), "filed-vectors"
         )
         residents = filed.withColumn("cell", F.get("cells", F.lit(0)))
-        parts = residents.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
+        # Written first, so that the join can spread the vectors of a full cell over tasks.
+        parts = stored(residents.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts")), "cell-sizes")
         columns = ["label", "size", "cell", "id", "copies", "vector"]
         both = residents.select(*columns, F.lit(True).alias("resident")).union(filed.withColumn("cell", F.explode("cells")).select(*columns, F.lit(False)))
         own, every = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

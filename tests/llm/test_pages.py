@@ -77,7 +77,7 @@ def test_url_rules_and_spread_of_distrust(spark):
     }
 
 
-@pytest.mark.parametrize("settings", [{}, {"codewords": 5, "block_rows": 7}])
+@pytest.mark.parametrize("settings", [{}, {"codewords": 5, "block_rows": 7}, {"codewords": 9, "target_recall": 1.0}])
 def test_near_vectors_match_brute_force(spark, settings):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 16))
@@ -100,6 +100,29 @@ def test_near_vectors_match_brute_force(spark, settings):
     assert embeddings.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_search_stops_early_and_still_finds_the_farthest_neighbours():
+    random = np.random.default_rng(5)
+
+    def scaled(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    rows = scaled(random.normal(size=(3000, 32)))
+    aside = random.normal(size=rows.shape)
+    aside = scaled(aside - (aside * rows).sum(axis=1, keepdims=True) * rows)
+    neighbours = 0.98 * rows + (1 - 0.98**2) ** 0.5 * aside
+    books = tuple(embeddings.fit_codebook(half, 12) for half in np.split(rows, 2, axis=1))
+    borders = [embeddings.border_distances(half, book) for half, book in zip(np.split(rows, 2, axis=1), books)]
+    homes = [embeddings.border_distances(half, book).argmin(axis=1) for half, book in zip(np.split(neighbours, 2, axis=1), books)]
+    visits = {}
+    for recall in (0.9, 0.999, 1.0):
+        reach = embeddings.reach_for_recall(rows, books, 0.98, recall)
+        cells = [set(embeddings.nearest_cells(a, b, reach)) for a, b in zip(*borders)]
+        found = np.mean([home in some for home, some in zip(zip(*homes), cells)])
+        visits[recall] = sum(map(len, cells))
+        assert found == 1 if recall == 1 else found >= recall - 0.02
+    assert visits[0.9] < visits[0.999] < visits[1.0] / 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(500, 500), (501, 502)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
