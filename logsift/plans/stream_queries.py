@@ -17,7 +17,7 @@ from logsift.operators import correlate, stats
 from logsift.plans.tables import table
 from logsift.schemas import ROUTE_CONTEXT, ROUTE_ERROR
 from logsift.session import shared_folder, stored, use_utc
-from logsift.sources.files import read_numbered_lines
+from logsift.sources.files import numbered_lines, read_split_lines
 from logsift.sources.topics import line_record_source, line_records, stream_topic_dump
 from logsift.streaming import jobs
 from logsift.streaming.runner import FolderSink, RunningTotals, SnapshotSink, latest_snapshot, run_available, run_every
@@ -187,6 +187,6 @@ def load_log_folder(spark: SparkSession, log_folder: str, out_root: str) -> Data
     file is loaded once however often the loader restarts. Returns every
     record loaded so far as ``path, line_no, value``.
     """
-    lines = read_numbered_lines(spark, log_folder, streaming=True)
-    run_available(jobs.log_folder_records(lines), FolderSink(f"{out_root}/topic"), f"{out_root}/checkpoint")
+    sink = SnapshotSink(f"{out_root}/topic", change=lambda lines: jobs.log_folder_records(numbered_lines(lines)))
+    run_available(read_split_lines(spark, log_folder, streaming=True), sink, f"{out_root}/checkpoint")
     return line_record_source(spark.read.parquet(f"{out_root}/topic"))

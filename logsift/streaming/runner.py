@@ -5,6 +5,7 @@ checkpoint folder, so a restart resumes where the last run stopped: nothing
 is lost and, with the folder sinks, nothing is repeated.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Event
 
@@ -44,7 +45,7 @@ class ConsoleSink:
 
 @dataclass(frozen=True)
 class SnapshotSink:
-    """Keep every emitted table of a complete-mode query under ``path/epoch=<id>``.
+    """Keep the table that each trigger emits under ``path/epoch=<id>``, after ``change`` if there is one.
 
     Each trigger's table is written to its own folder, replacing a partial
     write of the same epoch after a failure, and optionally printed, every row of it.
@@ -54,6 +55,7 @@ class SnapshotSink:
     path: str
     print_table: bool = False
     order_by: tuple[str, ...] = ()
+    change: Callable[[DataFrame], DataFrame] | None = None
 
 
 class RunningTotals(StreamingQueryListener):
@@ -88,6 +90,7 @@ class RunningTotals(StreamingQueryListener):
 
 def _snapshot_writer(sink: SnapshotSink):
     def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = sink.change(batch) if sink.change else batch
         table = batch.orderBy(*sink.order_by) if sink.order_by else batch
         table.write.mode("overwrite").parquet(f"{sink.path}/epoch={epoch_id}")
         if sink.print_table:
@@ -130,7 +133,8 @@ def start(
         )
     elif isinstance(sink, SnapshotSink):
         # An empty table to read back if no input ever arrives.
-        df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{sink.path}/epoch=-1")
+        empty = df.sparkSession.createDataFrame([], df.schema)
+        (sink.change(empty) if sink.change else empty).write.mode("ignore").parquet(f"{sink.path}/epoch=-1")
         writer = df.writeStream.foreachBatch(_snapshot_writer(sink))
     else:
         raise TypeError(f"unknown sink: {sink!r}")
