@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.batches import in_slices
 from logsift.llm.linear import fit_linear, sigmoid
+from logsift.session import stored
 
 UNDETERMINED = "und"
 # Language codes (ISO 639-1) by family. A language outside this table is a family of its own.
@@ -88,18 +89,31 @@ def _profiles(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([letter_profile(text.as_py() or b"") for text in batch.column("text")]).reshape(batch.num_rows, -1)
 
 
+def _by_language(values: dict[str, int]) -> Column:
+    return F.create_map(*[F.lit(v).cast(kind) for pair in values.items() for v, kind in zip(pair, ("string", "long"))])[F.col("lang")]
+
+
 def fit_language_model(examples: DataFrame, text_col: str = "text", language_col: str = "lang", rows_per_language: int = 600) -> LanguageModel | None:
-    """Fit on about ``rows_per_language`` rows of each language, chosen by a hash of the text.
+    """Fit on up to ``rows_per_language`` different texts of each language, those with the smallest hashes.
 
-    Rows without a text, a letter or a language are no examples. Returns None
-    if there are no examples at all.
+    Every language with an example is learned, however often its texts are
+    repeated. Rows without a text, a letter or a language are no examples.
+    Returns None if there are no examples at all.
     """
-    rows = examples.select(F.col(text_col).alias("text"), F.col(language_col).alias("lang")).where(F.col("lang").isNotNull() & has_letter("text"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = examples.select(F.col(text_col).alias("text"), F.col(language_col).alias("lang"), F.xxhash64(text_col).alias("hash"))
+    rows = rows.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED) & has_letter("text"))
+    hashes = stored(rows.select("lang", "hash").distinct(), "language-hashes")
+    counts = hashes.groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least")).collect()
     if not counts:
         return None
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, int(min(1.0, rows_per_language / n) * 1e6))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    # Hashes are spread evenly, so this share of their range holds enough of them; the exact limit is then found among few.
+    wanted = rows_per_language + 10 * int(rows_per_language**0.5) + 50
+    limits = {r["lang"]: max(r["least"], min(2**63 - 1, 2**64 * wanted // r["n"] - 2**63)) for r in counts}
+    few: dict[str, list[int]] = {}
+    for row in hashes.where(F.col("hash") <= _by_language(limits)).toArrow().to_pylist():
+        few.setdefault(row["lang"], []).append(row["hash"])
+    limits = {lang: sorted(found)[:rows_per_language][-1] for lang, found in few.items()}
+    sample = rows.where(F.col("hash") <= _by_language(limits)).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -133,6 +133,17 @@ def test_texts_without_letters_have_no_language(documents):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_a_language_of_few_texts_often_repeated_is_learned(spark):
+    # Made-up sentences: one language has many different texts, the other copies of one.
+    many = [(f"the house number {i} stands by the river and the road", "en") for i in range(60)]
+    copies = [("das haus steht neben dem fluss und der strasse", "de")] * 300
+    table = spark.createDataFrame(many + copies, "text string, lang string").withColumn("doc_id", F.monotonically_increasing_id())
+    model = language.fit_language_model(table, rows_per_language=1)
+    assert sorted(code for codes in model.members.values() for code in codes) == ["de", "en"]
+    found = language.identify_language(table, model).join(table, "doc_id")
+    assert found.where("lang <> lang_pred").count() == 0
+
+
 def test_quality_keeps_good_held_out_documents_and_drops_bad_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     table = spark.read.parquet(f"{folder}/documents.parquet")
