@@ -48,21 +48,44 @@ class QualityModel:
         return np.hstack([(signs - self.centre) / self.scale, np.ones((len(signs), 1))]) @ self.weights
 
 
-def marker_words(examples: DataFrame, least_documents: int = 10, least_share: float = 0.8, most: int = 1000) -> frozenset[bytes]:
-    """Words that stand almost only in bad examples; at most ``most`` of them."""
-    words = examples.select("good", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s.,;:!?\"'()\[\]]+"))).alias("word"))
-    counts = words.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"), F.count_if(~F.col("good")).alias("bad"))
-    telling = counts.where((F.col("n") >= least_documents) & (F.col("bad") >= least_share * F.col("n")))
-    return frozenset(r["word"].encode() for r in telling.orderBy(F.desc("bad"), "word").limit(most).collect())
+def different_words(text: Column) -> Column:
+    """The different words of a text in lower case, joined by spaces: all that counting words needs of it."""
+    return F.array_join(F.array_distinct(F.split(F.lower(text), r"[\s.,;:!?\"'()\[\]]+")), " ")
 
 
-def fit_quality_model(examples: DataFrame, sample_rows: int = 10_000) -> QualityModel | None:
-    """Fit on about ``sample_rows`` rows with ``text`` and a boolean ``good``, chosen by a hash of the text; None if there are none."""
+def marker_words(examples: DataFrame, least_documents: int = 10, least_share: float = 0.8, least_evidence: float = 9.0) -> frozenset[bytes]:
+    """Words that stand almost only in bad examples, chosen for each ``language`` on its own.
+
+    ``examples`` has ``good``, ``language`` and ``words``, the :func:`different_words` of a text.
+    ``least_evidence`` bounds the chance, as a negative logarithm, that a word
+    of the language meets so many bad examples by luck. Where most examples of a
+    language are bad, luck is taken to be even.
+    """
+    # The empty word stands for every example of a language.
+    rows = examples.where("words is not null and good is not null").select("good", F.coalesce(F.col("language").cast("string"), F.lit("")).alias("language"), "words")
+    words = rows.select("good", "language", F.explode(F.array_union(F.array(F.lit("")), F.split("words", " "))).alias("word"))
+    counts = words.groupBy("language", "word").agg(F.count("*").alias("n"), F.count_if(~F.col("good")).alias("bad"))
+    counts = stored(counts.where(F.col("n") >= least_documents).withColumn("share", F.col("bad") / F.col("n")), "word-counts")
+    usual = counts.where("word = ''").select("language", F.least(F.greatest("share", F.lit(1e-6)), F.lit(0.5)).alias("usual"))
+    telling = counts.where((F.col("word") != "") & (F.col("share") >= least_share)).join(usual, "language")
+    rest = 1 - F.col("share")
+    evidence = F.col("share") * F.log(F.col("share") / F.col("usual")) + rest * F.log(F.greatest(rest, F.lit(1e-9)) / (1 - F.col("usual")))
+    return frozenset(r["word"].encode() for r in telling.where(F.col("n") * evidence >= least_evidence).select("word").distinct().collect())
+
+
+def fit_quality_model(examples: DataFrame, sample_rows: int = 10_000, markers: frozenset[bytes] | None = None) -> QualityModel | None:
+    """Fit on rows with ``text`` and a boolean ``good``; None if there are none.
+
+    The weights are fitted on about ``sample_rows`` rows, chosen by a hash of the
+    text. ``markers`` are :func:`marker_words`; if not given, they are counted in
+    all rows, taken as one language.
+    """
     rows = examples.select("text", "good").where("text is not null and good is not null")
     count = rows.count()
     share = int(min(1.0, sample_rows / max(1, count)) * 1_000_000)
     sample = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share), "quality-sample")
-    markers = marker_words(sample)
+    if markers is None:
+        markers = marker_words(rows.select("good", F.lit("").alias("language"), different_words(F.col("text")).alias("words")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -58,7 +58,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    model = quality.fit_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    # Labels grow with the documents, so they are never broadcast here; only the different words of a text move.
+    words = documents.select("doc_id", F.col("lang").alias("language"), quality.different_words(F.col("text")).alias("words"))
+    markers = quality.marker_words(words.join(labels.hint("merge"), "doc_id"))
+    model = quality.fit_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"), markers=markers)
     return quality.score_quality(documents, model, F.col("source"), F.col("lang"))
 
 

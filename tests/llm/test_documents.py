@@ -155,6 +155,16 @@ def test_quality_keeps_good_held_out_documents_and_drops_bad_ones(spark, data_ro
     assert kept[True] > 0.98 and kept[False] < 0.1
 
 
+def test_marker_words_of_a_rare_language_are_found_beyond_the_sample(spark):
+    # Made-up texts: a hundredth of them is Spanish, and half of those hold a word that marks them as bad.
+    rows = [(f"plain words number {i}", True, "en") for i in range(3960)]
+    rows += [(f"palabras {'feas' if i % 2 else 'buenas'} numero {i}", i % 2 == 0, "es") for i in range(40)]
+    table = spark.createDataFrame(rows, "text string, good boolean, lang string")
+    assert quality.fit_quality_model(table, sample_rows=400).markers == {b"feas"}
+    words = table.select("good", F.col("lang").alias("language"), quality.different_words(F.col("text")).alias("words"))
+    assert quality.marker_words(words) == {b"feas"}
+
+
 def test_empty_tables_give_empty_results(documents):
     none, path = documents.limit(0), queries.rank_path()
     assert language.fit_language_model(none) is None and quality.fit_quality_model(none.withColumn("good", F.lit(True))) is None
