@@ -12,8 +12,10 @@ from logsift.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a text in any language."""
+    """Drop documents without a text in any language. Without examples to learn languages from, any text with a letter stays."""
     model = language.fit_language_model(docs.where(~queries.held_out()))
+    if model is None:
+        return docs.where(language.has_letter("text"))
     found = language.identify_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
