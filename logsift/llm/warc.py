@@ -129,6 +129,13 @@ def read_records(file: BinaryIO, keep_payload: bool = False) -> Iterator[dict]:
         }
 
 
+def with_first_ids(rows: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
+    """``rows`` with ``first``, the smallest ``page_id`` of their ``sha1``; null for payloads under ``min_revisit_bytes``."""
+    first = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"))
+    # Written before the join, which can then spread the rows of a frequent payload over tasks.
+    return rows.join(stored(first, "first-pages"), "sha1", "left")
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -149,8 +156,7 @@ def write_archives(
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
-    first = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"))
-    rows = rows.join(first, "sha1", "left").select("page_id", "url", "payload", F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("refers_to"))
+    rows = with_first_ids(rows, min_revisit_bytes).select("page_id", "url", "payload", F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, path, records = None, "", 0

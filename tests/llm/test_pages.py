@@ -43,6 +43,29 @@ def test_archives_are_read_back_with_revisits(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(table.limit(0), f"{tmp_path}/none")).count() == 0
 
 
+def test_rows_of_a_frequent_payload_are_spread_over_tasks(spark):
+    conf = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        payload = F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).cast("binary")
+        rows = spark.range(6000).repartition(8).select(F.col("id").alias("page_id"), payload.alias("payload"))
+        joined = warc.with_first_ids(rows.withColumn("sha1", F.unhex(F.sha1("payload"))))
+        assert sum(r["first"] == 1 for r in joined.collect()) == 4000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_damaged_archives_are_refused():
     record = warc.record_bytes(1, "http://a/", b"text" * 1000, None, 6)
     assert len(list(warc.read_records(io.BytesIO(record * 3)))) == 3
