@@ -1,6 +1,9 @@
 """Numbered lines of log files that are read in several splits."""
 
+import pytest
+
 from logsift.plans.stream_queries import load_log_folder
+from logsift.plans.tables import table
 from logsift.sources.files import numbered_lines, read_split_lines
 
 
@@ -35,3 +38,15 @@ def test_lines_are_numbered_across_splits_and_runs(spark, tmp_path):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("name, passed_over", [("log_files", False), ("log_topic", True)])
+def test_only_topic_dumps_may_lose_files_while_read(spark, tmp_path, name, passed_over):
+    spark.range(10).repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = table(spark, str(tmp_path), name)
+    next((tmp_path / f"{name}.parquet").glob("part-*")).unlink()
+    if passed_over:
+        assert len(rows.collect()) < 10
+    else:
+        with pytest.raises(Exception, match="(?i)not.?exist"):
+            rows.collect()
