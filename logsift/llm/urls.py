@@ -7,6 +7,7 @@ from logsift.functions.text import ascii_lower
 from logsift.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
+_LEAST_SCORE = 1e-300
 _LINK = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 
 
@@ -41,13 +42,15 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return links.groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_rounds: int = 30) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, caution: float = 3.0) -> DataFrame:
     """Personalised PageRank of trust along links, and of distrust against them.
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked``, weights of any scale.
     Trust flows from a host to those it links to; distrust flows from a host to
     those that link to it. Returns ``host``, ``trust`` and ``distrust``, each
-    adding up to one at most, for every host that has any.
+    adding up to one at most, for every host that has any. It ends once scores
+    change by less than ``tolerance`` in all, no new host is reached and no host
+    changes sides, that is, whether it has over ``caution`` times as much distrust as trust.
     """
     ways = links.select(F.lit(ALLOW).alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), "links").union(
         links.select(F.lit(BLOCK), "target", "source", "links")
@@ -59,12 +62,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tole
     start = checkpointed(start.join(totals, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("score")))
     base = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
     scores = start
-    for _ in range(max_rounds):
+    while True:
         moved = scores.withColumnRenamed("host", "giver").join(ways, ["kind", "giver"]).select("kind", F.col("taker").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        after = checkpointed(base.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score")))
-        change = after.union(scores.select("kind", "host", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change"))
+        # A host that is reached keeps a score, even where the product is too small for a number.
+        after = checkpointed(base.union(moved).groupBy("kind", "host").agg(F.greatest(F.sum("score"), F.lit(_LEAST_SCORE)).alias("score")))
+        both = after.select("kind", "host", F.col("score").alias("new"), F.lit(0.0).alias("old")).union(scores.select("kind", "host", F.lit(0.0), "score"))
+        sides = [F.sum(F.when(F.col("kind") == BLOCK, F.col(name)).otherwise(-caution * F.col(name))) > 0 for name in ("new", "old")]
+        by_kind = [F.sum(F.when(F.col("kind") == kind, F.col("new") - F.col("old")).otherwise(0.0)) for kind in (ALLOW, BLOCK)]
+        moves = F.abs(by_kind[0]) + F.abs(by_kind[1])
+        # A tie may go either way by rounding alone; that is no change of sides.
+        turned = (sides[0] != sides[1]) & (moves > 1e-12 * F.sum("new"))
+        hosts = both.groupBy("host").agg(moves.alias("change"), turned.alias("turned"), F.sum(F.signum("new") - F.signum("old")).alias("reached"))
+        change, unsettled = hosts.agg(F.sum("change"), F.count_if(F.col("turned") | (F.col("reached") > 0))).first()
         scores = after
-        if (change.agg(F.sum("change")).first()[0] or 0.0) < tolerance:
+        if (change or 0.0) < tolerance and not unsettled:
             break
     of_kind = [F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(name) for kind, name in ((ALLOW, "trust"), (BLOCK, "distrust"))]
     return scores.groupBy("host").agg(*of_kind)
@@ -84,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
     by_rule = F.when(F.col("rule").isin(blocking), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
     seeds = judged.where("rule is not null").groupBy("host").agg(F.count_if(by_rule == ALLOW).alias("trusted"), F.count_if(by_rule == BLOCK).alias("blocked"))
-    scores = spread_trust(host_links(pages, url_col, html_col), seeds)
+    scores = spread_trust(host_links(pages, url_col, html_col), seeds, caution=caution)
     scored = judged.join(scores, "host", "left").withColumns({name: F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust")})
     by_host = F.when(F.col("distrust") > caution * F.col("trust"), BLOCK).otherwise(ALLOW)
     return scored.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_host).alias("verdict"), "trust", "distrust")

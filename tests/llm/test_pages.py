@@ -100,6 +100,14 @@ def test_url_rules_and_spread_of_distrust(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # Made-up hosts: each links to the one before it, and the first is blocked.
+    pages = [(i, f"http://h{i}.test/", f'<a href="http://h{i - 1}.test/">') for i in range(1, 35)] + [(0, "http://h0.test/", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = urls.judge_urls(table, {"h0.test/": urls.BLOCK})
+    assert found.where("verdict = 'block'").count() == 35
+
+
 @pytest.mark.parametrize("settings", [{}, {"codewords": 5, "block_rows": 7}, {"codewords": 9, "target_recall": 1.0}])
 def test_near_vectors_match_brute_force(spark, settings):
     random = np.random.default_rng(3)
