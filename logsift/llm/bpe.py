@@ -68,7 +68,7 @@ class PerfectHash:
         return self.numbers[slot] if self.keys[slot] == key else None
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """Answers of ``find`` by key, in two generations: what has not been asked for lately goes first."""
 
     def __init__(self, find, size: int = _REMEMBERED):
@@ -96,8 +96,8 @@ class Encoder:
         self.pairs = {tuple(token): rank for token, rank in zip(tokens, ranks) if len(token) == 2}.get
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.odd_space = re.compile(r" (?=\s|\Z)").search
-        self.ids_of = _Remembered(self._ids).__getitem__
-        self.ids_after_space = _Remembered(lambda word: self._pieces(" " + word)).__getitem__
+        self.ids_of = Remembered(self._ids).__getitem__
+        self.ids_after_space = Remembered(lambda word: self._pieces(" " + word)).__getitem__
 
     def _ids(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")

@@ -5,9 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import bpe, decontaminate, embeddings, language, quality, simhash, substrings, urls, warc
+from logsift.llm import bpe, decontaminate, embeddings, language, packing, quality, ranking, simhash, substrings, urls, warc
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 URL_RULES = {
     "org/": urls.ALLOW,
     "example.org/es/": urls.BLOCK,
@@ -101,3 +102,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(documents.where(~held_out()))
     found = language.identify_language(documents, model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 1024 tokens, each document closed by token 0."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.pack_examples(packing.tokenised(_table(spark, tables_dir, "documents"), tokenizer, end_id=0))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return ranking.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
