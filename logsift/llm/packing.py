@@ -26,7 +26,8 @@ from logsift.llm.bpe import SPLIT_PATTERN, Remembered
 # Tokenizer files write each byte as one visible sign: itself if it is one in Latin-1, else the next free code from 256 on.
 _HIDDEN = [byte for byte in range(256) if not (0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xFF and byte != 0xAD)]
 _BYTE_SIGNS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 200_000
+_PIECES_KEPT = 50_000
 _CHOICE = 512
 _ROWS_OUT = 2000
 
@@ -47,7 +48,7 @@ class WordEncoder:
         self.merge = Tokenizer.from_str(tokenizer_file).model.tokenize
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.odd_space = re.compile(r" (?=\s|\Z)").search
-        self.piece = Remembered(self._piece).__getitem__
+        self.piece = Remembered(self._piece, _PIECES_KEPT).__getitem__
         self.word_after_space = Remembered(self._word_after_space, _WORDS_KEPT).__getitem__
 
     def _piece(self, piece: str) -> bytes:
