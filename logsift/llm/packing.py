@@ -26,8 +26,9 @@ from logsift.llm.bpe import SPLIT_PATTERN, Remembered
 # Tokenizer files write each byte as one visible sign: itself if it is one in Latin-1, else the next free code from 256 on.
 _HIDDEN = [byte for byte in range(256) if not (0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xFF and byte != 0xAD)]
 _BYTE_SIGNS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
-_WORDS_KEPT = 200_000
-_PIECES_KEPT = 50_000
+_SENTENCE_SIGNS = ".,;:!?"
+_WORDS_KEPT = 250_000
+_PIECES_KEPT = 20_000
 _CHOICE = 512
 _ROWS_OUT = 2000
 
@@ -56,7 +57,11 @@ class WordEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _word_after_space(self, word: str) -> bytes:
-        return self._piece(" " + word) if word.isalpha() else self._pieces(" " + word)
+        if word.isalpha():
+            return self._piece(" " + word)
+        if word[-1] in _SENTENCE_SIGNS and word[:-1].isalpha():
+            return self.word_after_space(word[:-1]) + self.piece(word[-1])
+        return self._pieces(" " + word)
 
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.piece, self.split(text)))
