@@ -8,6 +8,9 @@
     python -m logsift load-files BROKERS LOG_FOLDER RAW_TOPIC CHECKPOINT_DIR
     python -m logsift statistics BROKERS RAW_TOPIC CHECKPOINT_DIR
     python -m logsift reduce-raw BROKERS RAW_TOPIC REDUCED_TOPIC CHECKPOINT_DIR
+
+Settings of an application follow as ``--name value``, such as ``--starting-offsets latest``
+(default: earliest), ``--max-offsets-per-trigger 100000`` or ``--salt-buckets 64``.
 """
 
 import sys
@@ -27,6 +30,15 @@ def _job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def split_settings(args: list[str]) -> tuple[list[str], dict[str, str | int]]:
+    """Plain arguments, and ``--some-name value`` pairs as keywords, whole numbers as such."""
+    first = next((i for i, arg in enumerate(args) if arg.startswith("--")), len(args))
+    names, values = args[first::2], args[first + 1 :: 2]
+    if len(names) != len(values) or not all(name.startswith("--") for name in names):
+        raise SystemExit(f"settings must be given as --name value: {' '.join(args[first:])}")
+    return args[:first], {name[2:].replace("-", "_"): int(value) if value.isdecimal() else value for name, value in zip(names, values)}
+
+
 def main(argv: list[str]) -> None:
     if len(argv) < 2:
         raise SystemExit(__doc__)
@@ -51,7 +63,8 @@ def main(argv: list[str]) -> None:
     }
     if command not in streaming:
         raise SystemExit(__doc__)
-    streaming[command](spark, *args).awaitTermination()
+    plain, settings = split_settings(args)
+    streaming[command](spark, *plain, **settings).awaitTermination()
 
 
 if __name__ == "__main__":

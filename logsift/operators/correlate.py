@@ -16,7 +16,7 @@ copied into every bucket, so every pair still meets exactly once while a
 hot id's context is shared among ``salt_buckets`` tasks and state stores.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.schemas import PAYLOAD_FIELDS
@@ -129,21 +129,30 @@ def context_before_after(errors: DataFrame, context: DataFrame, error_id: tuple[
 
     An error without context, or without a tracking id, has counts of zero.
     """
-    own = errors.select(*error_id, track, F.col(time).alias("error_time"))
-    other = context.select(F.col(track).alias("_track"), F.col(time).alias("_time"))
-    # An inner join, so that a hot id on either side can be split over tasks.
-    pairs = own.join(other, F.col(track) == F.col("_track"))
-    timed = F.when(F.col("error_time").isNotNull(), F.col("_time"))
-    counts = pairs.groupBy(*[F.col(c).alias(f"_{c}") for c in error_id]).agg(
-        F.count_if(F.col("_time") <= F.col("error_time")).alias("before"),
-        F.count_if(F.col("_time") > F.col("error_time")).alias("after"),
-        F.count_if(timed.isNull()).alias("untimed"),
-        F.min(timed).alias("first_context"),
-        F.max(timed).alias("last_context"),
+    minute = F.date_trunc("minute", "_time")
+    both = context.select(F.col(track).alias("_track"), F.col(time).alias("_time"), F.lit(False).alias("_own"), *[F.lit(None).alias(c) for c in error_id])
+    both = both.unionByName(errors.select(F.col(track).alias("_track"), F.col(time).alias("_time"), F.lit(True).alias("_own"), *error_id)).withColumn("_minute", minute)
+    other = F.when(~F.col("_own"), F.col("_time"))
+    counted = {"_n": F.count(other), "_first": F.min(other), "_last": F.max(other)}
+    # What each minute of a track holds, and all minutes before it: a long track is shared by many tasks.
+    sizes = both.where(~F.col("_own") & F.col("_track").isNotNull()).groupBy("_track", "_minute").agg(*[c.alias(name) for name, c in counted.items()], F.count("*").alias("_all"))
+    totals = sizes.groupBy("_track").agg(F.sum("_n").alias("_timed"), F.sum("_all").alias("_all"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    marks = both.where(F.col("_own") & F.col("_track").isNotNull()).select("_track", "_minute").distinct()
+    minutes = sizes.select("_track", "_minute", "_n").unionByName(marks.withColumn("_n", F.lit(0)))
+    minutes = minutes.where("_minute is not null").groupBy("_track", "_minute").agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy("_track").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = minutes.select("_track", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    up_to = Window.partitionBy("_track", "_minute").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = both.withColumn("_within", F.count(other).over(up_to)).where("_own")
+    found = placed.join(starts, ["_track", "_minute"], "left").join(totals, "_track", "left")
+    timed = F.col("_time").isNotNull()
+    before = F.when(timed, F.coalesce(F.col("_earlier") + F.col("_within"), F.lit(0))).otherwise(0)
+    numbers = {"before": before, "after": F.when(timed, F.col("_timed")).otherwise(0) - before, "untimed": F.col("_all") - F.when(timed, F.col("_timed")).otherwise(0)}
+    return found.select(
+        *error_id, F.col("_track").alias(track), F.col("_time").alias("error_time"),
+        *[F.when(F.col("_all").isNull(), 0).otherwise(n).cast("bigint").alias(name) for name, n in numbers.items()],
+        F.when(timed, F.col("_first")).alias("first_context"), F.when(timed, F.col("_last")).alias("last_context"),
     )
-    found = own.join(counts, [F.col(c) == F.col(f"_{c}") for c in error_id], "left")
-    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("before", "after", "untimed")]
-    return found.select(*error_id, track, "error_time", *numbers, "first_context", "last_context")
 
 
 def error_storms(errors: DataFrame, context: DataFrame, more_than: int = 10, track: str = "trackId", time: str = "event_time") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.schemas import ERROR_LEVEL
+from logsift.session import stored
 
 # Messages without a time are ordered by offset; a slice of a track holds those of so many offsets.
 UNTIMED_SLICE = 1_000_000
@@ -26,34 +27,41 @@ def first_deliveries(entries: DataFrame, digest: str = "digest") -> DataFrame:
     return entries.groupBy(digest).agg(F.min(F.struct(*position, *others)).alias("_first")).select(digest, "_first.*")
 
 
-def error_timelines(entries: DataFrame) -> DataFrame:
-    """Every message of each track that had an error, once, numbered from 1 in the order they were logged.
+def numbered(messages: DataFrame, key: str) -> DataFrame:
+    """``messages`` with their ``position`` from 1 under ``key``: by ``event_time``, nulls last, then partition and offset.
 
-    ``entries`` has ``digest`` (of the record's bytes, to find copies), ``timestamp``,
-    ``partition``, ``offset``, ``level``, ``location``, ``trackId``, ``body`` and
-    ``event_time``. Messages without an event time come last; ties go by partition
-    and offset. Entries without a tracking id belong to no track.
+    A key's messages are numbered within slices of time, and slices by their sizes, so
+    that one busy key is shared by many tasks.
     """
-    failed = entries.where(_is_error() & F.col("trackId").isNotNull()).select("trackId").distinct()
-    messages = first_deliveries(entries.join(failed, "trackId", "left_semi"))
     untimed = F.col("event_time").isNull()
+    slices = ("_minute", "_part", "_run")
     sliced = messages.withColumns({
         "_minute": F.date_trunc("minute", "event_time"),
         "_part": F.when(untimed, F.col("partition")),
         "_run": F.when(untimed, F.floor(F.col("offset") / UNTIMED_SLICE)),
     })
     slice_order = [F.col("_minute").asc_nulls_last(), "_part", "_run"]
-    earlier = Window.partitionBy("trackId").orderBy(*slice_order).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy("trackId", "_minute", "_part", "_run").agg(F.count("*").alias("_size"))
-    starts = sizes.select(
-        F.col("trackId").alias("_track"), *[F.col(c).alias(f"{c}_of") for c in ("_minute", "_part", "_run")],
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
-    )
-    within = Window.partitionBy("trackId", "_minute", "_part", "_run").orderBy("event_time", "partition", "offset")
-    same_slice = (F.col("trackId") == F.col("_track")) & F.col("_minute").eqNullSafe(F.col("_minute_of")) & F.col("_part").eqNullSafe(F.col("_part_of")) & F.col("_run").eqNullSafe(F.col("_run_of"))
-    numbered = sliced.withColumn("_place", F.row_number().over(within)).join(starts, same_slice)
-    position = (F.col("_before") + F.col("_place")).alias("position")
-    return numbered.select("trackId", position, "partition", "offset", "event_time", "level", "location", "body")
+    earlier = Window.partitionBy(key).orderBy(*slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(key, *slices).agg(F.count("*").alias("_size"))
+    starts = sizes.select(F.col(key).alias("_key"), *[F.col(c).alias(f"{c}_of") for c in slices], F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(key, *slices).orderBy("event_time", "partition", "offset")
+    same_slice = [F.col(key) == F.col("_key"), *[F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in slices]]
+    placed = sliced.withColumn("_place", F.row_number().over(within)).join(starts, same_slice)
+    return placed.select(*messages.columns, (F.col("_before") + F.col("_place")).alias("position"))
+
+
+def error_timelines(entries: DataFrame) -> DataFrame:
+    """Every message of each track that had an error, once, numbered from 1 in the order they were logged.
+
+    ``entries`` has ``digest`` (of the record's bytes, to find copies), ``timestamp``,
+    ``partition``, ``offset``, ``level``, ``location``, ``trackId``, ``body`` and
+    ``event_time``. Messages without an event time come last; ties go by partition
+    and offset. Entries without a tracking id belong to no track.
+    """
+    # Written first, so that the join can spread the messages of one long track over tasks.
+    failed = stored(entries.where(_is_error() & F.col("trackId").isNotNull()).select("trackId").distinct(), "failed-tracks")
+    messages = first_deliveries(entries.join(failed, "trackId", "left_semi"))
+    return numbered(messages, "trackId").select("trackId", "position", "partition", "offset", "event_time", "level", "location", "body")
 
 
 def error_prone_locations(entries: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlated synthetic messages for every generator run.
 
-    The messages rendered as raw log lines, and a report of each run's level
-    counts and error share, are written beside each other in the shared folder.
+    The messages are made once and written to the shared folder; beside them lie the raw log
+    lines they render to, and a report of each run's level counts and error share.
     """
-    messages = synthetic.synthetic_logs(_runs(spark, tables_dir))
+    messages = stored(synthetic.synthetic_logs(_runs(spark, tables_dir)), "generated-messages")
     folder = shared_folder(spark, "generated-logs")
     synthetic.render_generated(messages).write.parquet(f"{folder}/lines")
     synthetic.generated_level_mix(messages).write.parquet(f"{folder}/report")
@@ -34,7 +34,7 @@ def generated_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = runs.select("run_id").join(mix, "run_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     error = F.coalesce(F.col("error"), F.lit(0)).cast("bigint")
-    share = F.try_divide(error.cast("double"), total.cast("double"))
+    share = F.coalesce(F.try_divide(error.cast("double"), total.cast("double")), F.lit(0.0))
     return counted.select("run_id", total.alias("total"), error.alias("error"), share.alias("error_share"))
 
 

@@ -5,5 +5,5 @@ WITH b AS (
   FROM generator_runs
 )
 SELECT run_id, rows AS total, CASE WHEN block IS NULL THEN 0 ELSE rows // block END AS error,
-       CASE WHEN block IS NULL THEN 0 ELSE rows // block END / rows AS error_share
+       CASE WHEN block IS NULL OR rows = 0 THEN 0 ELSE rows // block / rows END AS error_share
 FROM b

@@ -365,13 +365,16 @@ def _daily_lines(records: DataFrame) -> DataFrame:
 def load_days(records: DataFrame, folder: str, days: tuple[str, ...] = ()) -> None:
     """Load records into the table of daily log lines in ``folder``: all, or only those that arrived on ``days``.
 
-    The table lies under ``accepted=true``, its quarantine under ``accepted=false``, each with
-    a folder per day. A day that is loaded again replaces what both held of it; other days stay.
+    The table has a folder per day; ``accepted`` is false for its quarantine, the rejected lines. A day that is
+    loaded again replaces all that was held of it, even if nothing of it is left; other days
+    stay. So each day loaded again also has a row that is neither accepted nor rejected.
     """
     lines = _daily_lines(records)
     if days:
-        lines = lines.where(F.col("day").isin([dt.date.fromisoformat(day) for day in days]))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("accepted", "day").parquet(folder)
+        chosen = [dt.date.fromisoformat(day) for day in days]
+        marks = records.sparkSession.createDataFrame([(day,) for day in chosen], "day date")
+        lines = lines.where(F.col("day").isin(chosen)).unionByName(marks, allowMissingColumns=True)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
 
 
 def daily_log_table(spark: SparkSession, tables_dir: str, reload: tuple[str, ...] = ("2026-03-04", "2026-03-05")) -> DataFrame:

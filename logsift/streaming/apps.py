@@ -64,7 +64,7 @@ def run_file_loader(spark: SparkSession, brokers: str, log_folder: str, raw_topi
 def run_statistics(spark: SparkSession, brokers: str, raw_topic: str, checkpoint_root: str, every: str = "5 seconds", **reading) -> StreamingQuery:
     """Running counts per envelope level, the complete table printed on each trigger."""
     counts = jobs.level_statistics(_topic(spark, brokers, raw_topic, **reading))
-    return start(counts, ConsoleSink(), f"{checkpoint_root}/statistics", "statistics", "complete", {"processingTime": every})
+    return start(counts, ConsoleSink(("level",)), f"{checkpoint_root}/statistics", "statistics", "complete", {"processingTime": every})
 
 
 def run_reduce_raw(spark: SparkSession, brokers: str, raw_topic: str, reduced_topic: str, checkpoint_root: str, salt_buckets: int = jobs.SALT_BUCKETS, **reading) -> StreamingQuery:

@@ -37,10 +37,9 @@ class FolderSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Print each micro-batch on the driver's console."""
+    """Print each micro-batch on the driver's console, every row of it, in the order of ``order_by``."""
 
-    num_rows: int = 20
-    truncate: bool = True
+    order_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -88,6 +87,24 @@ class RunningTotals(StreamingQueryListener):
             self.finished.set()
 
 
+def _print_rows(table: DataFrame) -> None:
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*row, sep="\t", flush=True)
+
+
+def _console_writer(sink: ConsoleSink):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        # Ordering reads a batch twice; kept, its query runs once.
+        batch.persist()
+        try:
+            _print_rows(batch.orderBy(*sink.order_by) if sink.order_by else batch)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def _snapshot_writer(sink: SnapshotSink):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = sink.change(batch) if sink.change else batch
@@ -95,9 +112,7 @@ def _snapshot_writer(sink: SnapshotSink):
         table.write.mode("overwrite").parquet(f"{sink.path}/epoch={epoch_id}")
         if sink.print_table:
             written = batch.sparkSession.read.schema(batch.schema).parquet(f"{sink.path}/epoch={epoch_id}")
-            print(*written.columns, sep="\t")
-            for row in (written.orderBy(*sink.order_by) if sink.order_by else written).toLocalIterator():
-                print(*row, sep="\t")
+            _print_rows(written.orderBy(*sink.order_by) if sink.order_by else written)
 
     return write
 
@@ -126,11 +141,7 @@ def start(
         if sink.partition_by:
             writer = writer.partitionBy(*sink.partition_by)
     elif isinstance(sink, ConsoleSink):
-        writer = (
-            df.writeStream.format("console")
-            .option("numRows", str(sink.num_rows))
-            .option("truncate", str(sink.truncate).lower())
-        )
+        writer = df.writeStream.foreachBatch(_console_writer(sink))
     elif isinstance(sink, SnapshotSink):
         # An empty table to read back if no input ever arrives.
         empty = df.sparkSession.createDataFrame([], df.schema)

@@ -7,7 +7,7 @@ import pytest
 from logsift.schemas import TOPIC_RECORD_SCHEMA
 from logsift.sources import topics
 from logsift.sources.topics import stream_topic_dump
-from logsift.streaming import apps
+from logsift.streaming import apps, jobs
 from logsift.streaming.runner import ConsoleSink, FolderSink, TopicSink, run_available
 
 TIME = dt.datetime(2024, 3, 5, 10)
@@ -117,3 +117,14 @@ def test_topic_writer_options(spark):
     table = Recorder()
     topics.write_topic(table, "broker:1", "raw")
     assert table.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:1", "topic": "raw"}
+
+
+def test_statistics_print_every_row(spark, tmp_path, capsys):
+    # Made-up levels, more than a console sink shows by default.
+    levels = [f"L{i:02}" for i in range(45)]
+    rows = [(None, bytearray(_line(level, "a").encode()), "raw", 0, i, TIME, 0) for i, level in enumerate(levels)]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(str(tmp_path / "raw"))
+    counts = jobs.level_statistics(stream_topic_dump(spark, str(tmp_path / "raw")))
+    run_available(counts, ConsoleSink(("level",)), str(tmp_path / "checkpoint"), output_mode="complete")
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines() if "\t" in line]
+    assert printed == [["level", "count"], *[[level, "1"] for level in levels]]

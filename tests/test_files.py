@@ -1,10 +1,12 @@
 """Numbered lines of log files that are read in several splits."""
 
+import gzip
+
 import pytest
 
 from logsift.plans.stream_queries import load_log_folder
 from logsift.plans.tables import table
-from logsift.sources.files import numbered_lines, read_split_lines
+from logsift.sources.files import numbered_lines, read_split_lines, write_lines
 
 
 def _write(folder, name, lines, end="\n"):
@@ -50,3 +52,13 @@ def test_only_topic_dumps_may_lose_files_while_read(spark, tmp_path, name, passe
     else:
         with pytest.raises(Exception, match="(?i)not.?exist"):
             rows.collect()
+
+
+def test_written_files_are_compressed_and_roll_over(spark, tmp_path):
+    lines = spark.range(25, numPartitions=1).selectExpr("concat('line ', id) AS value")
+    write_lines(lines, str(tmp_path / "archive"), max_records_per_file=10)
+    files = sorted((tmp_path / "archive").glob("part-*"))
+    assert all(file.name.endswith(".txt.gz") for file in files)
+    held = [gzip.decompress(file.read_bytes()).decode().splitlines() for file in files]
+    assert sorted(map(len, held)) == [5, 10, 10]
+    assert sorted(sum(held, [])) == sorted(f"line {i}" for i in range(25))

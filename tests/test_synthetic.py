@@ -110,7 +110,7 @@ def test_error_share_has_a_row_for_every_run(spark, runs, tmp_path):
     runs.write.parquet(str(tmp_path / "generator_runs.parquet"))
     got = {r["run_id"]: (r["total"], r["error"], r["error_share"]) for r in generated_error_share(spark, str(tmp_path)).collect()}
     assert set(got) == {r[0] for r in RUNS}
-    assert got[6] == (0, 0, None)
+    assert got[6] == (0, 0, 0.0)
     assert got[1] == (1000, 50, 0.05)
     for run_id, rows, _rate, cap, _delay, _seed in RUNS:
         if rows:
