@@ -15,11 +15,11 @@ Settings of an application follow as ``--name value``, such as ``--starting-offs
 
 import sys
 
-from logsift.plans import file_queries, generator_queries, stream_queries, topic_queries
+from logsift.plans import file_queries, generator_queries, incident_queries, stream_queries, topic_queries
 from logsift.session import build_session
 from logsift.streaming import apps
 
-JOB_MODULES = (stream_queries, topic_queries, file_queries, generator_queries)
+JOB_MODULES = (stream_queries, topic_queries, file_queries, generator_queries, incident_queries)
 
 
 def _job(name: str):

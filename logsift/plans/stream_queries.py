@@ -8,6 +8,7 @@ again with the same folder resumes there and takes only what has arrived since.
 Without one, a new folder under the session's shared checkpoint directory is used.
 """
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,11 @@ def stream_reduce_raw_logs(spark: SparkSession, tables_dir: str, out_root: str |
     return _decode_reduced(_run_to_folder(spark, reduced, "reduce-raw", out_root))
 
 
+def stream_reduce_once(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Fill the reduced topic from raw lines with every error and its context, each message once."""
+    return _run_to_folder(spark, jobs.reduce_once(_stream(spark, tables_dir, "log_topic")), "reduce-once", out_root)
+
+
 def level_statistics(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Running counts per envelope level, the complete table emitted and printed each trigger."""
     counts = jobs.level_statistics(_stream(spark, tables_dir, "log_topic"))
@@ -190,3 +196,32 @@ def load_log_folder(spark: SparkSession, log_folder: str, out_root: str) -> Data
     sink = SnapshotSink(f"{out_root}/topic", change=lambda lines: jobs.log_folder_records(numbered_lines(lines)))
     run_available(read_split_lines(spark, log_folder, streaming=True), sink, f"{out_root}/checkpoint")
     return line_record_source(spark.read.parquet(f"{out_root}/topic"))
+
+
+def run_chain(spark: SparkSession, topic_folder: str, lines_folder: str, out_root: str, day: dt.date, skip: bool = False) -> DataFrame:
+    """One run of the whole chain over what has arrived since the last: load log lines, split the raw topic, reduce.
+
+    ``topic_folder`` holds dumps of the raw topic, ``lines_folder`` tables of ``path, line_no, value``; either may be
+    a pattern. Under ``out_root`` lie the offsets, the raw records loaded from lines, a folder per route with the
+    quarantine among them, the join state, and the reduced topic. So later runs match their errors with
+    earlier context, and the reverse. Each row of the reduced topic carries the ``day`` of the run that wrote it.
+    Returns all it holds.
+
+    The chain starts with the earliest record. To start with the latest, make a first run with
+    ``skip``: it passes over all that has arrived so far.
+    """
+    use_utc(spark)
+    taken = F.lit(not skip)
+    loaded, reduced = f"{out_root}/raw-topic", f"{out_root}/reduced"
+    lines = spark.readStream.schema("path string, line_no bigint, value string").parquet(lines_folder)
+    records = line_records(lines.where(taken), topic="logs")
+    spark.createDataFrame([], records.schema).write.mode("ignore").parquet(loaded)
+    run_available(records, FolderSink(loaded), f"{out_root}/loader")
+    raw = stream_topic_dump(spark, topic_folder).unionByName(stream_topic_dump(spark, loaded))
+    routed = split_topic(spark, raw.where(taken), f"{out_root}/split")
+    arrived = spark.readStream.schema(routed.schema).parquet(f"{out_root}/split/out")
+    errors, others = (arrived.where(F.col("route") == route) for route in (ROUTE_ERROR, ROUTE_CONTEXT))
+    written = jobs.reduced_topic(others, errors).select(F.lit(day).alias("day"), "value")
+    spark.createDataFrame([], written.schema).write.mode("ignore").parquet(reduced)
+    run_available(written, FolderSink(reduced), f"{out_root}/reducer")
+    return spark.read.schema(written.schema).parquet(reduced)

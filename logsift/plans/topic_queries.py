@@ -316,9 +316,9 @@ def error_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole tracks ------------------------------------------------------------------------
 
 
-def _track_entries(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted lines as ``level, location`` of the envelope and ``trackId, body, event_time`` of the payload."""
-    kept = (*keep, "level", "location")
+def track_entries(records: DataFrame, keep: tuple[str, ...] = (), envelope: tuple[str, ...] = ("level", "location")) -> DataFrame:
+    """Accepted lines as ``keep``, fields of the ``envelope``, and ``trackId, body, event_time`` of the payload."""
+    kept = (*keep, *envelope)
     decoded = payloads.with_decoded(parsing.parse_logs(records, keep=keep), F.col("msg"), keep=kept, prefix="payload_")
     timed = payloads.with_event_time(decoded, ts="payload_ts")
     return timed.select(*kept, F.col("payload_trackId").alias("trackId"), F.col("payload_body").alias("body"), "event_time")
@@ -327,22 +327,27 @@ def _track_entries(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def error_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The story of each failure: all messages of every track with an error, each once, in the order logged."""
     records = _raw(spark, tables_dir).withColumn("digest", F.sha2("value", 256))
-    return tracks.error_timelines(_track_entries(records, keep=("digest", "timestamp", *POSITION)))
+    return tracks.error_timelines(track_entries(records, keep=("digest", "timestamp", *POSITION)))
 
 
 def error_prone_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log statements by how much more often than others they occur on failing tracks."""
-    return tracks.error_prone_locations(_track_entries(_raw(spark, tables_dir)))
+    return tracks.error_prone_locations(track_entries(_raw(spark, tables_dir)))
 
 
-def reduction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arrival day: how much of the raw log volume the reduction keeps, and how many records it writes."""
+def sized_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record as ``day`` of arrival, ``bytes``, envelope ``level`` and payload ``trackId``, both null if it is rejected."""
     sized = _raw(spark, tables_dir).select("value", F.to_date("timestamp").alias("day"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes"))
     lines = parsing.classify_lines(sized, keep=("day", "bytes"))
     message = F.when(F.col("_accepted"), F.col("msg"))
     level = F.when(F.col("_accepted"), F.col("level")).alias("level")
     decoded = payloads.with_decoded(lines.select("day", "bytes", level, message.alias("msg")), F.col("msg"), keep=("day", "bytes", "level"), prefix="payload_")
-    return tracks.reduction_report(decoded.withColumnRenamed("payload_trackId", "trackId"))
+    return decoded.withColumnRenamed("payload_trackId", "trackId")
+
+
+def reduction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: how much of the raw log volume the reduction keeps, and how many records it writes."""
+    return tracks.reduction_report(sized_records(spark, tables_dir))
 
 
 def _daily_lines(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ operators serve batch tables, so a job's batch run is the result its stream must
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsift.functions.payloads import encode_payload
 from logsift.operators import correlate, parsing, payloads, routing, stats
 from logsift.schemas import PAYLOAD_FIELDS
 from logsift.sources.topics import line_records
@@ -59,6 +60,29 @@ def reduce_raw(raw_records: DataFrame, salt_buckets: int = SALT_BUCKETS) -> Data
     return correlate.error_context(errors, context, salt_buckets=salt_buckets)
 
 
+def reduce_once(raw_records: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Every error, and every other message on a track with an error, once: ``level, trackId, value``.
+
+    Copies of a record are told by a digest of its bytes, however far apart they arrive, and a track's further
+    errors do not repeat its context. ``value`` is an error's message as written, or the
+    context's payload encoded. The state keeps a digest per message and the context that waits for an error.
+    """
+
+    def entries(records: DataFrame) -> DataFrame:
+        parsed = parsing.parse_logs(records.withColumn("digest", F.sha2("value", 256)), keep=("digest",))
+        return payloads.with_decoded(parsed, F.col("msg"), keep=("digest", "level", "msg"), prefix="p_")
+
+    errors = routing.error_entries(entries(parsing.error_line_candidates(raw_records))).select("digest", "level", F.col("p_trackId").alias("trackId"), F.col("msg").alias("value"))
+    encoded = encode_payload(*[F.col(f"p_{field}") for field in PAYLOAD_FIELDS])
+    context = routing.non_error_entries(entries(raw_records)).select("digest", "level", F.col("p_trackId").alias("trackId"), encoded.alias("value"))
+    context = context.where("trackId is not null").dropDuplicates(["digest"]).withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(salt_buckets)).cast("int"))
+    failed = errors.where("trackId is not null").select(F.col("trackId").alias("_track")).dropDuplicates(["_track"])
+    failed = failed.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    matched = context.join(failed, (F.col("trackId") == F.col("_track")) & (F.col("bucket") == F.col("_bucket")))
+    columns = ["level", "trackId", "value"]
+    return errors.dropDuplicates(["digest"]).select(columns).unionByName(matched.select(columns))
+
+
 def split_errors(raw_records: DataFrame) -> DataFrame:
     """Messages of accepted lines whose envelope level is exactly ERROR: ``partition, offset, value``."""
     entries = parsing.parse_logs(raw_records, keep=POSITION)

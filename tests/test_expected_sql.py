@@ -4,11 +4,11 @@ from importlib import resources
 
 import pytest
 
-from logsift.plans import file_queries, generator_queries, stream_queries, topic_queries
+from logsift.plans import file_queries, generator_queries, incident_queries, stream_queries, topic_queries
 from tests.oracle import diff, expected_sql
 
 # Streaming jobs come first so a job that has both forms is checked in the form it runs.
-MODULES = (stream_queries, topic_queries, file_queries, generator_queries)
+MODULES = (stream_queries, topic_queries, file_queries, generator_queries, incident_queries)
 
 
 def _job(name):
@@ -26,6 +26,9 @@ NAMES = sorted(
 )
 
 
+INCIDENTS = [name for name in NAMES if hasattr(incident_queries, name)]
+
+
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_matches_expected_sql(spark, data_root, name, scale):
@@ -34,7 +37,7 @@ def test_matches_expected_sql(spark, data_root, name, scale):
     assert diff(result, tables, expected_sql(name)) == ""
 
 
-@pytest.mark.parametrize("name", ["reduce_raw_logs", "error_context", "split_raw_topic", "level_crosscheck", "route_log_files"])
+@pytest.mark.parametrize("name", ["reduce_raw_logs", "error_context", "split_raw_topic", "level_crosscheck", "route_log_files", *INCIDENTS])
 def test_matches_expected_sql_on_odd_rows(spark, data_root, name):
     tables = f"{data_root}/odd"
     assert diff(_job(name)(spark, tables), tables, expected_sql(name)) == ""
