@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.text import ascii_lower
+from logsift.session import stored
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
@@ -76,41 +77,45 @@ def find_contamination(
     strings) of the items with a window in it. Null and empty texts have no words.
 
     Fingerprints only propose where an item may lie in a document; a hit counts
-    once its words have been compared, so collisions of hashes do no harm.
+    once its words have been compared, so collisions of hashes do no harm. What a text holds is worked out
+    once for all its copies: repeated rows and null ids each keep their row.
     """
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.sha2(F.col(text_col).cast("binary"), 256).alias("digest"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), words_of(F.col(item_text_col)).alias("item_words")).where(F.size("item_words") > 0).distinct()
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
     # Short items are looked up as a whole; only their lengths, fewer than a window has words, come to the driver.
     short = [r[0] for r in items.select(F.size("item_words").alias("n")).where(F.col("n") < window_words).distinct().collect()]
     gram = min(GRAM_WORDS, window_words)
     usual = F.size("item_words") >= window_words
-    item_prints = _fingerprint_rows(items.where(usual).withColumn("item", F.struct("item_id", "item_words")), "item", "item_at", winnowed(F.col("item_words"), gram, window_words))
+    item_prints = _fingerprint_rows(items.where(usual), "item", "item_at", winnowed(F.col("item_words"), gram, window_words))
     document_prints = winnowed(F.col("words"), gram, window_words)
     for n in short:
-        exact = items.where(F.size("item_words") == n).withColumn("item", F.struct("item_id", "item_words"))
+        exact = items.where(F.size("item_words") == n)
         item_prints = item_prints.union(_fingerprint_rows(exact, "item", "item_at", winnowed(F.col("item_words"), n, n)))
         document_prints = F.concat(document_prints, winnowed(F.col("words"), n, n))
 
-    worded = texts.select("doc_id", words_of(F.col("text")).alias("words"))
-    proposed = _fingerprint_rows(worded, "doc_id", "doc_at", document_prints).join(item_prints, "hash")
-    proposed = proposed.select("doc_id", F.struct("item", (F.col("doc_at") - F.col("item_at")).alias("shift")).alias("place")).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    worded = texts.select("doc_id", "digest", words_of(F.col("text")).alias("words"))
+    met = _fingerprint_rows(worded, "digest", "doc_at", document_prints).join(item_prints, "hash")
+    proposed = stored(met.groupBy("digest", "item").agg(F.collect_set(F.col("doc_at") - F.col("item_at")).alias("shifts")), "proposed-items")
 
-    def windows(place: Column, words: Column) -> Column:
-        """First word in the document, and length, of each window that does occur at this place."""
-        item = place["item"]["item_words"]
+    def hit_words(words: Column, item: Column, shift: Column) -> Column:
+        """The numbers of the document's words in windows of the item that do occur at this shift."""
         length = F.least(F.size(item), F.lit(window_words))
-        first = F.greatest(F.lit(0), -place["shift"])
-        last = F.least(F.size(item), F.size(words) - place["shift"]) - length
+        first = F.greatest(F.lit(0), -shift)
+        last = F.least(F.size(item), F.size(words) - shift) - length
         starts = F.when(last >= first, F.sequence(first, F.greatest(first, last))).otherwise(F.array().cast("array<int>"))
-        same = F.filter(starts, lambda s: F.slice(words, place["shift"] + s + 1, length) == F.slice(item, s + 1, length))
-        return F.struct(place["item"]["item_id"].alias("item_id"), length.alias("length"), F.transform(same, lambda s: s + place["shift"]).alias("starts"))
-
-    checked = _bound(words_of(F.col("text")), lambda words: F.transform("places", lambda place: windows(place, words)))
-    found = texts.join(proposed, "doc_id").select("doc_id", F.filter(checked, lambda w: F.size(w["starts"]) > 0).alias("found"))
-    hit = F.flatten(F.transform("found", lambda w: F.flatten(F.transform(w["starts"], lambda s: F.sequence(s, s + w["length"] - 1)))))
-    hits = found.select("doc_id", F.size(F.array_distinct(hit)).cast("long").alias("n_hit"), F.array_sort(F.array_distinct("found.item_id")).alias("items"))
-    counted = worded.select("doc_id", F.size("words").cast("long").alias("n_words"))
-    return counted.join(hits, "doc_id", "left").select(
+        same = F.filter(starts, lambda s: F.slice(words, shift + s + 1, length) == F.slice(item, s + 1, length))
+        return F.flatten(F.transform(same, lambda s: F.sequence(s + shift, s + shift + length - 1)))
+
+    suspects = texts.join(proposed.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    pairs = suspects.join(proposed, "digest").join(items, "item")
+    hit = _bound(words_of(F.col("text")), lambda words: F.array_distinct(F.flatten(F.transform("shifts", lambda shift: hit_words(words, F.col("item_words"), shift)))))
+    found = pairs.select("digest", "item_id", hit.alias("hit")).where(F.size("hit") > 0).groupBy("digest").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items")
+    )
+    # Written first, so that the join can spread the copies of one text over tasks.
+    counted = worded.select("doc_id", "digest", F.size("words").cast("long").alias("n_words"))
+    return counted.join(stored(found, "benchmark-hits"), "digest", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 

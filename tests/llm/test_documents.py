@@ -108,6 +108,16 @@ def test_contamination_matches_brute_force(spark, documents):
         assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == (len(own), len(hit), sorted(names))
 
 
+def test_long_items_repeated_rows_and_null_ids_keep_every_row(spark):
+    words = [f"w{i}" for i in range(40_000)]
+    copied = " ".join(words[100:160])
+    rows = [(1, copied), (1, copied), (None, copied), (None, "other words"), (2, " ".join(words)), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("clash"))
+    benchmark = spark.createDataFrame([("long", " ".join(words)), ("long", " ".join(words)), (None, "zzz")], "item_id string, text string")
+    found = [tuple(r) for r in decontaminate.find_contamination(table, benchmark).collect()]
+    assert sorted(found, key=str) == sorted([(1, 60, 60, ["long"])] * 2 + [(None, 60, 60, ["long"]), (None, 2, 0, []), (2, 40_000, 40_000, ["long"]), (2, 0, 0, [])], key=str)
+
+
 def test_token_ids_match_the_library_and_decode_to_the_text(documents):
     path = queries.rank_path()
     with open(path, "rb") as file:
