@@ -182,7 +182,7 @@ def near_vectors(
     if count:
         sample = classes.where(F.pmod(F.xxhash64("digest"), F.lit(1_000_000)) < int(min(1.0, sample_rows / count) * 1e6) + 1).select("digest", "vector").toArrow().sort_by("digest")
         training = _padded(sample.column("vector").to_pylist() or [np.ones(width).tobytes()], width)
-        codes = min(codewords or max(4, min(256, round((count / 1000) ** 0.5))), len(training))
+        codes = min(codewords or max(4, min(sample_rows // 8, round((count / 1000) ** 0.5))), len(training))
         codebooks = tuple(fit_codebook(part, codes) for part in np.split(training, [width // 2], axis=1))
         reach = reach_for_recall(training, codebooks, least_cosine, target_recall)
         filed = stored(

@@ -9,6 +9,7 @@ equal have equal minimisers, so each bucket can be settled on its own.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
@@ -123,7 +124,7 @@ def _settle(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         found: list[tuple] = []
         for minimiser, crowded, doc_id, start, packed in zip(*(batch.column(i).to_pylist() for i in range(5))):
             if crowded:
-                found += ((doc_id, start + i, 1, xxhash.xxh3_128_digest(w)) for i, w in enumerate(_window_texts(packed, window)))
+                found += ((doc_id, start + i, 1, sha256(w).digest()) for i, w in enumerate(_window_texts(packed, window)))
                 continue
             if minimiser != key:
                 found += ((*repeat, None) for repeat in repeated_windows(bucket, window))
@@ -168,7 +169,7 @@ def drop_repeated_passages(
     First a census lists in which documents each minimiser occurs. Text is only
     sent to a bucket for minimisers found in two documents or more. A bucket of
     more than ``bucket_rows`` strings is never gathered: its windows are
-    compared by a grouped minimum over their 128-bit digests instead.
+    compared by a grouped minimum over their SHA-256 digests instead.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     filed = texts.where("doc_id is not null").mapInArrow(

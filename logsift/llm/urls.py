@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.text import ascii_lower
-from logsift.session import checkpointed
+from logsift.session import checkpointed, stored
 
 ALLOW, BLOCK = "allow", "block"
 _LEAST_SCORE = 1e-300
@@ -55,7 +55,8 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tole
     ways = links.select(F.lit(ALLOW).alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), "links").union(
         links.select(F.lit(BLOCK), "target", "source", "links")
     )
-    given = ways.groupBy("kind", "giver").agg(F.sum("links").alias("all_links"))
+    # Tables of one row a host are written before a join, which can then spread a busy host's rows over tasks.
+    given = stored(ways.groupBy("kind", "giver").agg(F.sum("links").alias("all_links")), "host-link-counts")
     ways = checkpointed(ways.join(given, ["kind", "giver"]).select("kind", "giver", "taker", (F.col("links") / F.col("all_links")).alias("share")))
     start = seeds.select(F.lit(ALLOW).alias("kind"), "host", F.col("trusted").alias("weight")).union(seeds.select(F.lit(BLOCK), "host", "blocked")).where("weight > 0")
     totals = start.groupBy("kind").agg(F.sum("weight").alias("total"))
@@ -95,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
     by_rule = F.when(F.col("rule").isin(blocking), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
     seeds = judged.where("rule is not null").groupBy("host").agg(F.count_if(by_rule == ALLOW).alias("trusted"), F.count_if(by_rule == BLOCK).alias("blocked"))
-    scores = spread_trust(host_links(pages, url_col, html_col), seeds, caution=caution)
+    scores = stored(spread_trust(host_links(pages, url_col, html_col), seeds, caution=caution), "host-trust")
     scored = judged.join(scores, "host", "left").withColumns({name: F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust")})
     by_host = F.when(F.col("distrust") > caution * F.col("trust"), BLOCK).otherwise(ALLOW)
     return scored.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_host).alias("verdict"), "trust", "distrust")

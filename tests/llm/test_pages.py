@@ -158,3 +158,29 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(500, 500), (501, 502)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
     assert found == {**{i: 1 for i in range(2, 201)}, 502: 501}
+
+
+def test_trust_is_that_of_a_plain_page_rank(spark):
+    chance = np.random.default_rng(2)
+    size, damping = 12, 0.85
+    weights = np.where(chance.random((size, size)) < 0.25, chance.integers(1, 5, (size, size)), 0) * (1 - np.eye(size, dtype=int))
+    links = [(f"h{a}", f"h{b}", int(weights[a, b])) for a in range(size) for b in range(size) if weights[a, b]]
+    seeds = [("h0", 3, 0), ("h1", 1, 1), ("h2", 0, 2)]
+
+    def rank(ways, start):
+        share = ways / np.maximum(1, ways.sum(axis=1, keepdims=True))
+        start = start / start.sum()
+        score = start
+        for _ in range(300):
+            score = (1 - damping) * start + damping * score @ share
+        return score
+
+    starts = np.zeros((2, size))
+    for host, trusted, blocked in seeds:
+        starts[:, int(host[1:])] = trusted, blocked
+    trust, distrust = rank(weights, starts[0]), rank(weights.T, starts[1])
+    tables = spark.createDataFrame(links, "source string, target string, links long"), spark.createDataFrame(seeds, "host string, trusted long, blocked long")
+    found = {r["host"]: r for r in urls.spread_trust(*tables, tolerance=1e-7).collect()}
+    for i in range(size):
+        assert found[f"h{i}"]["trust"] == pytest.approx(trust[i], abs=1e-6)
+        assert found[f"h{i}"]["distrust"] == pytest.approx(distrust[i], abs=1e-6)
