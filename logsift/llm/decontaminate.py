@@ -107,7 +107,8 @@ def find_contamination(
         same = F.filter(starts, lambda s: F.slice(words, shift + s + 1, length) == F.slice(item, s + 1, length))
         return F.flatten(F.transform(same, lambda s: F.sequence(s + shift, s + shift + length - 1)))
 
-    suspects = texts.join(proposed.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    # Suspects grow with the documents, so they are never broadcast.
+    suspects = texts.join(proposed.select("digest").distinct().hint("merge"), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     pairs = suspects.join(proposed, "digest").join(items, "item")
     hit = _bound(words_of(F.col("text")), lambda words: F.array_distinct(F.flatten(F.transform("shifts", lambda shift: hit_words(words, F.col("item_words"), shift)))))
     found = pairs.select("digest", "item_id", hit.alias("hit")).where(F.size("hit") > 0).groupBy("digest").agg(
