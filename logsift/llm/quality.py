@@ -76,15 +76,18 @@ def marker_words(examples: DataFrame, least_documents: int = 10, least_share: fl
 def fit_quality_model(examples: DataFrame, sample_rows: int = 10_000, markers: frozenset[bytes] | None = None) -> QualityModel | None:
     """Fit on rows with ``text`` and a boolean ``good``; None if there are none.
 
+    If ``examples`` is a join, let it bring ``hash``, the xxhash64 of the text, from
+    the side of the texts: then only the texts that are chosen move.
+
     The weights are fitted on about ``sample_rows`` different texts, those with the smallest
     hashes; a text with several verdicts counts as most of them say. ``markers`` are :func:`marker_words`; if not given, they are counted in
     all rows, taken as one language.
     """
-    rows = examples.select("text", "good").where("text is not null and good is not null")
-    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    hashed = examples if "hash" in examples.columns else examples.withColumn("hash", F.xxhash64("text"))
+    rows = hashed.where("text is not null and good is not null").select("text", "good", "hash")
     # Hashes are spread evenly, so this share of their range holds about as many as are wanted.
-    limit = min(2**63 - 1, 2**64 * sample_rows // max(1, hashed.select("hash").distinct().count()) - 2**63)
-    sample = hashed.where(F.col("hash") <= limit).groupBy("hash").agg(F.min("text").alias("text"), (F.avg(F.col("good").cast("int")) >= 0.5).alias("good"))
+    limit = min(2**63 - 1, 2**64 * sample_rows // max(1, rows.select("hash").distinct().count()) - 2**63)
+    sample = rows.where(F.col("hash") <= limit).groupBy("hash").agg(F.min("text").alias("text"), (F.avg(F.col("good").cast("int")) >= 0.5).alias("good"))
     if markers is None:
         markers = marker_words(rows.select("good", F.lit("").alias("language"), different_words(F.col("text")).alias("words")))
 

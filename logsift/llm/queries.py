@@ -62,7 +62,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Labels grow with the documents, so they are never broadcast here; only the different words of a text move.
     words = documents.select("doc_id", F.col("lang").alias("language"), quality.different_words(F.col("text")).alias("words"))
     markers = quality.marker_words(words.join(labels.hint("merge"), "doc_id"))
-    model = quality.fit_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"), markers=markers)
+    hashed = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    model = quality.fit_quality_model(hashed.join(labels.hint("merge"), "doc_id"), markers=markers)
     return quality.score_quality(documents, model, F.col("source"), F.col("lang"))
 
 
