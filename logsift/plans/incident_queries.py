@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.payloads import JSON_OPTIONS, decode_payload
 from logsift.functions.text import ascii_lower, trim_control
-from logsift.operators import incidents, parsing
+from logsift.operators import incidents, parsing, paths
 from logsift.plans.tables import table
 from logsift.plans.topic_queries import POSITION, sized_records, track_entries
 from logsift.session import stored
@@ -32,6 +32,12 @@ def time_to_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.time_to_failure(track_entries(table(spark, tables_dir, "log_topic")))
 
 
+def failure_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequences of source files that lead to failures, and how often the same sequence ends well."""
+    records = _with_digest(table(spark, tables_dir, "log_topic"))
+    return paths.failure_paths(track_entries(records, keep=("digest", "timestamp", *POSITION)))
+
+
 def error_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hours in which a source file's error rate changed most clearly, to tie failures to releases and outages."""
     return incidents.error_rate_shifts(track_entries(_with_digest(table(spark, tables_dir, "retry_log_topic")), keep=("digest",)))
