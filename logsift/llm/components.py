@@ -29,7 +29,7 @@ def _towards_smallest_neighbour(edges: DataFrame) -> DataFrame:
 
 def _towards_smallest_parent(edges: DataFrame) -> DataFrame:
     """Hang a node's smaller neighbours, and the node itself, on the smallest of them."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    smallest = stored(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")), "least-parents")
     moved = edges.join(smallest, F.col("high") == F.col("node")).where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.union(smallest.select("node", "least"))
 

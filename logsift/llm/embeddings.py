@@ -163,7 +163,7 @@ def near_vectors(
     Returns one row per input row: ``vec_id``, ``n_links`` (vectors linked
     directly), ``component_id`` (the smallest id reachable over links) and
     ``kept``, true for the smallest of each component. Vectors that are null,
-    empty or zero, that hold null or non-finite parts, or whose label is null
+    empty or zero, that hold null or non-finite parts, or whose label or id is null
     link with nothing, nor do vectors of different lengths.
 
     Each half of the vectors has a codebook, fitted on about ``sample_rows`` vectors;
@@ -173,7 +173,8 @@ def near_vectors(
     of many more visits. Copies are compared once, and a cell of more than
     ``block_rows`` vectors is compared in blocks.
     """
-    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col))
+    label = F.when(F.col(id_col).isNotNull(), F.col(label_col).cast("long")).alias("label")
+    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), label, F.col(vector_col))
     rows = stored(rows.mapInArrow(_prepared, "vec_id long, label long, size int, digest binary, vector binary"), "unit-vectors")
     classes = rows.where("vector is not null and label is not null").groupBy("label", "size", "digest")
     classes = stored(classes.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct-vectors")
@@ -206,4 +207,4 @@ def near_vectors(
     named = named.select("label", "size", "digest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     out = rows.drop("vector").join(named, ["label", "size", "digest"], "left")
     component = F.coalesce("component_id", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))

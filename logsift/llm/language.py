@@ -93,9 +93,11 @@ def _by_language(values: dict[str, int]) -> Column:
     return F.create_map(*[F.lit(v).cast(kind) for pair in values.items() for v, kind in zip(pair, ("string", "long"))])[F.col("lang")]
 
 
-def fit_language_model(examples: DataFrame, text_col: str = "text", language_col: str = "lang", rows_per_language: int = 600) -> LanguageModel | None:
+def fit_language_model(examples: DataFrame, text_col: str = "text", language_col: str = "lang", rows_per_language: int = 600, most_rows: int = 20_000) -> LanguageModel | None:
     """Fit on up to ``rows_per_language`` different texts of each language, those with the smallest hashes.
 
+    With many languages each gets fewer, at least one, so that about ``most_rows`` profiles of 16 KB reach the driver.
+
     Every language with an example is learned, however often its texts are
     repeated. Rows without a text, a letter or a language are no examples.
     Returns None if there are no examples at all.
@@ -106,6 +108,7 @@ def fit_language_model(examples: DataFrame, text_col: str = "text", language_col
     counts = hashes.groupBy("lang").agg(F.count("*").alias("n"), F.min("hash").alias("least")).collect()
     if not counts:
         return None
+    rows_per_language = max(1, min(rows_per_language, most_rows // len(counts)))
     # Hashes are spread evenly, so this share of their range holds enough of them; the exact limit is then found among few.
     wanted = rows_per_language + 10 * int(rows_per_language**0.5) + 50
     limits = {r["lang"]: max(r["least"], min(2**63 - 1, 2**64 * wanted // r["n"] - 2**63)) for r in counts}

@@ -169,11 +169,12 @@ def near_duplicates(
     have fingerprint zero and are grouped like any other. Returns one row per
     input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
     the smallest id of the group. Copies are grouped before any comparison.
+    A row without an id links no others; it is in the group of its fingerprint, or in none (null).
     """
     prints = checkpointed(fingerprints(documents, id_col, text_col, shingle_words))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    classes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     joined = connected_components(near_links(classes, max_distance, block_rows))
     named = classes.join(joined, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    return prints.join(named, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -27,17 +27,17 @@ def _digest(sha1: bytes) -> str:
     return base64.b32encode(sha1).decode()
 
 
-def record_bytes(record_id: int, url: str | None, payload: bytes, refers_to: int | None, level: int) -> bytes:
+def record_bytes(record_id: int | None, url: str | None, payload: bytes, refers_to: int | None, level: int) -> bytes:
     """One record as a gzip member of its own.
 
     A revisit leaves out the payload but keeps its HTTP header, which gives the
-    full length, and its digest.
+    full length, and its digest. Without a ``record_id`` the record gets a random one.
     """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<{_ID}{record_id}>"),
+        ("WARC-Record-ID", f"<{uuid.uuid4().urn}>" if record_id is None else f"<{_ID}{record_id}>"),
         ("WARC-Date", "1970-01-01T00:00:00Z"),
         ("WARC-Target-URI", quote(url or "", safe=":/?#[]@!$&'()*+,;=%")),
         ("Content-Type", "application/http;msgtype=response"),
@@ -75,6 +75,12 @@ class _Member:
         self.raw = self.unpacker.unused_data
         return True
 
+    def ended(self) -> bool:
+        """Whether nothing is left of the member."""
+        while not self.data and self.more():
+            pass
+        return not self.data
+
     def until(self, mark: bytes) -> bytes:
         while mark not in self.data:
             if not self.more():
@@ -110,7 +116,7 @@ def read_records(file: BinaryIO, keep_payload: bool = False) -> Iterator[dict]:
             length += len(part)
             if keep_payload:
                 kept.append(part)
-        if b"".join(member.take(4)) != b"\r\n\r\n" or member.more() and member.data:
+        if b"".join(member.take(4)) != b"\r\n\r\n" or not member.ended():
             raise ValueError("a record does not end where its Content-Length says")
         digest = fields["warc-payload-digest"].removeprefix("sha1:")
         revisit = fields["warc-type"] == "revisit"
@@ -118,9 +124,10 @@ def read_records(file: BinaryIO, keep_payload: bool = False) -> Iterator[dict]:
             raise ValueError(f"wrong digest in record {fields['warc-record-id']}")
         if revisit:
             length = int(next(line for line in http.decode().split("\r\n") if line.lower().startswith("content-length:")).partition(":")[2])
-        number = {name: int(fields[name].strip("<>").removeprefix(_ID)) for name in ("warc-record-id", "warc-refers-to") if name in fields}
+        ids = {name: fields.get(name, "").strip("<>") for name in ("warc-record-id", "warc-refers-to")}
+        number = {name: int(value.removeprefix(_ID)) for name, value in ids.items() if value.startswith(_ID)}
         yield {
-            "record_id": number["warc-record-id"],
+            "record_id": number.get("warc-record-id"),
             "payload_bytes": length,
             "payload_digest": digest,
             "record_type": fields["warc-type"],
@@ -150,7 +157,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the
     smallest id is stored whole, and the others refer to it. A null html counts as an
-    empty payload. Rows that repeat the smallest id are each stored whole. A task that is run again
+    empty payload. Rows that repeat the smallest id are each stored whole,
+    and so are rows without an id, which are read back without one. A task that is run again
     writes new files, and only those it returns count. ``folder`` must be
     reachable from every executor through a file system that pyarrow knows.
     """

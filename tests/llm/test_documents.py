@@ -85,6 +85,19 @@ def test_repeated_passages_match_brute_force(documents):
         assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in found} == expected
 
 
+def test_rows_that_repeat_an_id_or_have_none(spark):
+    # Made-up rows: document 2 has two texts, one of them twice, and two rows have no id.
+    own = " ".join(f"v{i}" for i in range(70))
+    rows = [(1, PASSAGE), (2, own), (2, f"{own[:3]} {PASSAGE}"), (2, own), (3, f"{PASSAGE} {own}"), (None, PASSAGE), (None, "only here")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for bucket_rows in (4096, 1):
+        found = substrings.drop_repeated_passages(table, bucket_rows=bucket_rows).collect()
+        removed = sorted(((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found))
+        assert removed == [(0, 2, 0), (0, 60, 0), (1, 60, 0), (2, 61, 60), (2, 70, 0), (2, 70, 0), (3, 130, 130)]
+    groups = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in simhash.near_duplicates(table.where("doc_id is null or doc_id <> 3")).collect())
+    assert groups[:2] == [(0, 0), (0, 1)] and len(groups) == 6
+
+
 def test_contamination_matches_brute_force(spark, documents):
     items = [(1, " ".join(f"W{i}" for i in range(20, 40))), (2, "to be"), (3, None), (4, "??"), (5, "w1 w2 " + "w9 " * 12), (6, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

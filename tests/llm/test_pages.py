@@ -1,8 +1,10 @@
 """Chats, archives, urls, vectors and link components on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 import io
+import zlib
 
 import numpy as np
 import pytest
@@ -73,6 +75,22 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(record[:-20])))
 
 
+def test_bytes_after_a_record_are_refused():
+    record = zlib.decompress(warc.record_bytes(1, "http://a/", b"text", None, 6), wbits=31)
+    assert len(list(warc.read_records(io.BytesIO(gzip.compress(record))))) == 1
+    with pytest.raises(ValueError):
+        list(warc.read_records(io.BytesIO(gzip.compress(record + b"more"))))
+
+
+def test_pages_and_vectors_without_an_id(spark, tmp_path):
+    table = spark.createDataFrame([(None, "a", "same"), (None, "b", "other"), (4, "c", "same"), (7, "d", "same")], "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(table, f"{tmp_path}/archives")).collect()
+    assert sorted((r["record_id"] or 0, r["payload_bytes"], r["refers_to"]) for r in found) == [(0, 4, None), (0, 5, None), (4, 4, None), (7, 4, 4)]
+    vectors = spark.createDataFrame([(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (5, [1.0, 0.0], 1)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_vectors(vectors).collect()
+    assert sorted(((r["vec_id"] or 0, r["n_links"], r["component_id"], r["kept"]) for r in found), key=str) == [(0, 0, None, True), (0, 0, None, True), (3, 1, 3, True), (5, 1, 3, False)]
+
+
 def test_url_rules_and_spread_of_distrust(spark):
     rules = {"org/": "allow", "bad.org/x": "block", "evil.com/": "block"}
     link = '<a href="https://{}/">'
