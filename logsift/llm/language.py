@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logsift.llm.batches import in_slices
 from logsift.llm.linear import fit_linear, sigmoid
@@ -133,21 +134,29 @@ def has_letter(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_language(documents: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", whole_rows: bool = False) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row, from its whole text alone.
 
     A text that is null, empty or without a letter is ``und`` with score 0, as
-    is every text if there is no model.
+    is every text if there is no model. With ``whole_rows`` each document comes along as the
+    struct ``row``, so that it need not be joined with its language.
     """
-    columns = "doc_id long, lang_pred string, score double"
+    text = F.col(text_col).cast("binary").alias("text")
+    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), has_letter(text_col).alias("known"), F.struct("*").alias("row") if whole_rows else text)
+    columns = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    if whole_rows:
+        columns.add(rows.schema["row"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            known = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False)) if model else []
+            known = np.flatnonzero(batch.column("known").to_numpy(zero_copy_only=False)) if model else []
             languages, scores = np.full(batch.num_rows, UNDETERMINED, dtype=object), np.zeros(batch.num_rows)
             if len(known):
-                languages[known], scores[known] = model.predict(_profiles(batch.take(pa.array(known))))
-            yield pa.record_batch([batch.column(0), pa.array(languages.tolist(), pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+                texts = batch.column("row").field(text_col).cast(pa.binary()) if whole_rows else batch.column("text")
+                languages[known], scores[known] = model.predict(_profiles(pa.record_batch([texts.take(pa.array(known))], names=["text"])))
+            found = [batch.column("doc_id"), pa.array(languages.tolist(), pa.string()), pa.array(scores)]
+            if whole_rows:
+                found.append(batch.column("row"))
+            yield pa.record_batch(found, names=columns.names)
 
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), has_letter(text_col).alias("known"))
     return rows.mapInArrow(run, columns)

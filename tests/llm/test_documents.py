@@ -154,6 +154,16 @@ def test_texts_without_letters_have_no_language(documents):
     found = {r["doc_id"]: r for r in language.identify_language(documents, model).collect()}
     assert {i for i, r in found.items() if r["lang_pred"] == "und"} == {4, 5, 6}
     assert all(0 <= r["score"] <= 1 for r in found.values())
+    whole = language.identify_language(documents, model, whole_rows=True)
+    assert {r["doc_id"]: r["lang_pred"] for r in whole.collect()} == {i: r["lang_pred"] for i, r in found.items()}
+    assert sorted(whole.select("row.*").collect(), key=lambda r: r["doc_id"]) == sorted(documents.collect(), key=lambda r: r["doc_id"])
+
+
+def test_many_languages_share_a_bounded_sample(spark):
+    # Made-up languages, each with ten texts of its own words.
+    rows = [(f"word{chr(97 + n % 26)}{chr(97 + n // 26)} and line {i}", f"l{n}") for n in range(40) for i in range(10)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), most_rows=80)
+    assert sorted(code for codes in model.members.values() for code in codes) == sorted({lang for _, lang in rows})
 
 
 def test_a_language_of_few_texts_often_repeated_is_learned(spark):
