@@ -26,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_language_model(docs.where(~queries.held_out()))
     if model is None:
         return docs.where(language.has_letter("text"))
-    found = language.identify_language(docs, model, id_col="row_id").where(F.col("lang_pred") != language.UNDETERMINED)
-    return docs.join(found.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(docs.columns)
+    found = language.identify_language(docs, model, id_col="row_id", whole_rows=True)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
